@@ -21,23 +21,27 @@ GAUGE = "GAUGE"
 
 
 def cube_facts(df: DataFrame, time_seconds: Column, dimensions: Sequence[str],
-               measures: Mapping[str, Column]) -> DataFrame:
+               measures: Mapping[str, Column], order_time: Column | None = None) -> DataFrame:
     """Shape rows into facts: ``_time`` (s), string dimensions, long measures
-    (truncated toward zero; NaN gives 0)."""
+    (truncated toward zero; NaN gives 0).  ``order_time`` (default the fact
+    time) decides which fact is the latest for gauges."""
     dims = [F.col(f"`{d}`").cast("string").alias(d) for d in dimensions]
     meas = []
     for name, c in measures.items():
         d = c.cast("double")
-        meas.append(F.when(F.isnan(d), F.lit(0).cast("bigint")).otherwise(F.try_cast(c, "bigint")).alias(name))
-    return df.select(time_seconds.cast("long").alias("_time"), *dims, *meas)
+        meas.append(F.when(F.isnan(d), F.lit(0).cast("bigint")).otherwise((c).try_cast("bigint")).alias(name))
+    order = time_seconds if order_time is None else order_time
+    return df.select(time_seconds.cast("long").alias("_time"), order.cast("long").alias("_order"), *dims, *meas)
 
 
 def cube_rollup(facts: DataFrame, aggregations: Mapping[str, Sequence[str]], resolutions: Sequence[int],
-                measures: Mapping[str, str]) -> DataFrame:
+                measures: Mapping[str, str], keep_gauge_time: bool = False) -> DataFrame:
     """Roll facts (from ``cube_facts``) up per named dimension group and resolution.
 
     ``aggregations`` maps a group name to its dimensions; ``measures`` maps a
     measure column to COUNTER or GAUGE.  Only the named groups are built.
+    With ``keep_gauge_time`` a gauge is kept as ``<m>__latest`` =
+    struct(time, value), which ``merge_cubes`` needs to merge exactly.
     """
     all_dims = sorted({d for dims in aggregations.values() for d in dims},
                       key=lambda d: [c for c in facts.columns].index(d))
@@ -47,43 +51,47 @@ def cube_rollup(facts: DataFrame, aggregations: Mapping[str, Sequence[str]], res
             cells.append(F.struct(F.lit(name).alias("aggregation"), F.lit(int(res)).alias("resolution"),
                                   *[(F.col(d) if d in dims else F.lit(None).cast("string")).alias(d)
                                     for d in all_dims]))
-    exploded = facts.select(F.explode(F.array(*cells)).alias("_cell"), "_time", *measures.keys())
+    exploded = facts.select(F.explode(F.array(*cells)).alias("_cell"), "_time", "_order", *measures.keys())
     rows = exploded.select(
         F.col("_cell.aggregation").alias("aggregation"), F.col("_cell.resolution").alias("resolution"),
         (F.floor(F.col("_time") / F.col("_cell.resolution")) * F.col("_cell.resolution")).cast("long").alias("bucket"),
-        *[F.col(f"_cell.{d}").alias(d) for d in all_dims], "_time", *measures.keys())
+        *[F.col(f"_cell.{d}").alias(d) for d in all_dims], "_order", *measures.keys())
     aggs = []
     for m, kind in measures.items():
         if kind == COUNTER:
             aggs.append(F.sum(m).alias(m))
         elif kind == GAUGE:
-            latest = F.when(F.col(m).isNotNull(), F.struct(F.col("_time"), F.col(m).alias("_v")))
-            aggs.append(F.max(latest)["_v"].alias(m))
+            latest = F.when(F.col(m).isNotNull(), F.struct(F.col("_order").alias("_t"), F.col(m).alias("_v")))
+            if keep_gauge_time:
+                aggs.append(F.max(latest).alias(f"{m}__latest"))
+            else:
+                aggs.append(F.max(latest)["_v"].alias(m))
         else:
             raise ValueError(f"measure {m!r}: kind must be COUNTER or GAUGE")
     return rows.groupBy("aggregation", "resolution", "bucket", *all_dims).agg(*aggs)
 
 
 def merge_cubes(old: DataFrame, new: DataFrame, measures: Mapping[str, str], key: Sequence[str]) -> DataFrame:
-    """Merge two rolled-up cubes cell by cell.
+    """Merge two cubes built with ``keep_gauge_time=True`` cell by cell.
 
-    Counters add.  A gauge cell stores the latest value but not its fact time,
-    so the merged gauge is the newer cube's value where the newer cube has the
-    cell (cells are built from facts that arrive in time order), else the old one.
+    Counters add (NULL only when both sides are NULL); gauges keep the value
+    with the later fact time, ties to the greater value, so merging is
+    associative and the order of merges does not matter.
     """
-    o = old.select(*key, *[F.col(m).alias(f"_o_{m}") for m in measures])
-    n = new.select(*key, *[F.col(m).alias(f"_n_{m}") for m in measures], F.lit(True).alias("_in_new"))
-    j = o.join(n, list(key), "full")
-    out = []
+    cols = [*key, *[m if kind == COUNTER else f"{m}__latest" for m, kind in measures.items()]]
+    both = old.select(*cols).unionByName(new.select(*cols))
+    aggs = [F.sum(m).alias(m) if kind == COUNTER else F.max(f"{m}__latest").alias(f"{m}__latest")
+            for m, kind in measures.items()]
+    return both.groupBy(*key).agg(*aggs)
+
+
+def finish_gauges(cube: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Replace ``<m>__latest`` structs by their values."""
+    out = cube
     for m, kind in measures.items():
-        if kind == COUNTER:
-            out.append(F.when(F.col(f"_o_{m}").isNull() & F.col(f"_n_{m}").isNull(), F.lit(None))
-                       .otherwise(F.coalesce(F.col(f"_o_{m}"), F.lit(0)) + F.coalesce(F.col(f"_n_{m}"), F.lit(0)))
-                       .cast("bigint").alias(m))
-        else:
-            out.append(F.when(F.col("_in_new") & F.col(f"_n_{m}").isNotNull(), F.col(f"_n_{m}"))
-                       .otherwise(F.col(f"_o_{m}")).alias(m))
-    return j.select(*key, *out)
+        if kind == GAUGE:
+            out = out.withColumn(m, F.col(f"{m}__latest._v")).drop(f"{m}__latest")
+    return out
 
 
 def cube_query(cube: DataFrame, aggregation: str, resolution: int, start_ts: int, end_ts: int,

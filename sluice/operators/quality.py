@@ -63,15 +63,15 @@ _INTEGER_TEXT = r"[+-]?[0-9]+"
 
 
 def is_long(c: Column) -> Column:
-    return _false_if_null(c.rlike(_whole(_INTEGER_TEXT)) & F.try_cast(c, "bigint").isNotNull())
+    return _false_if_null(c.rlike(_whole(_INTEGER_TEXT)) & (c).try_cast("bigint").isNotNull())
 
 
 def is_int(c: Column) -> Column:
-    return _false_if_null(c.rlike(_whole(_INTEGER_TEXT)) & F.try_cast(c, "int").isNotNull())
+    return _false_if_null(c.rlike(_whole(_INTEGER_TEXT)) & (c).try_cast("int").isNotNull())
 
 
 def is_short(c: Column) -> Column:
-    return _false_if_null(c.rlike(_whole(_INTEGER_TEXT)) & F.try_cast(c, "smallint").isNotNull())
+    return _false_if_null(c.rlike(_whole(_INTEGER_TEXT)) & (c).try_cast("smallint").isNotNull())
 
 
 def is_date_mdy(c: Column) -> Column:
@@ -112,7 +112,7 @@ def is_isbn10(c: Column) -> Column:
 
     def value(i):
         ch = F.substring(c, i + 1, 1)
-        return F.when(ch == "X", F.lit(10)).otherwise(F.try_cast(ch, "int"))
+        return F.when(ch == "X", F.lit(10)).otherwise((ch).try_cast("int"))
 
     total = F.aggregate(F.sequence(F.lit(0), F.lit(9)), F.lit(0), lambda acc, i: acc + value(i) * (F.lit(10) - i))
     return shaped & F.when(shaped, total % 11 == 0).otherwise(F.lit(False))

@@ -83,7 +83,7 @@ def try_convert_types(df: DataFrame, conversions: Mapping[str, str], stage: str
     types = dict(df.dtypes)
     for name, target in conversions.items():
         check_conversion(types[name], target)
-    converted = {c: F.try_cast(_c(c), _norm(t)) for c, t in conversions.items()}
+    converted = {c: (_c(c)).try_cast(_norm(t)) for c, t in conversions.items()}
     bad = None
     for c, v in converted.items():
         cond = _c(c).isNotNull() & v.isNull()
