@@ -91,9 +91,22 @@ def is_date_mdy(c: Column) -> Column:
 CARD_PATTERN = r"4[0-9]{12}(?:[0-9]{3})?|5[1-5][0-9]{14}|3[47][0-9]{13}|6011[0-9]{12}|65[0-9]{14}"
 
 
+def luhn_ok(digits: Column) -> Column:
+    """Luhn checksum of a digit string: from the right, double every second digit."""
+    rev = F.reverse(digits)
+
+    def term(acc, i):
+        d = F.substring(rev, i + 1, 1).cast("int")
+        doubled = F.when(d * 2 > 9, d * 2 - 9).otherwise(d * 2)
+        return acc + F.when(i % 2 == 1, doubled).otherwise(d)
+
+    total = F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), term)
+    return total % 10 == 0
+
+
 def is_credit_card(c: Column) -> Column:
     shaped = _false_if_null(c.rlike(_whole(CARD_PATTERN)))
-    return shaped & F.when(shaped, F.luhn_check(c)).otherwise(F.lit(False))
+    return shaped & F.when(shaped, luhn_ok(c)).otherwise(F.lit(False))
 
 
 def _digit(s: Column, i: Column) -> Column:
