@@ -30,10 +30,23 @@ def error_when(condition: Column, code: int, message: str | Column, stage: str)
     return F.when(F.coalesce(condition, F.lit(True)), error_struct(code, message, stage))
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed exactly once per row.
+
+    Routing filters on an error column would otherwise be pushed below the
+    projections that compute it, copying a whole parser into the filter (and
+    evaluating it again there).  A one-element generator is a boundary that
+    filters on its output are never pushed through.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def split(df: DataFrame, error_col: str = ERROR_COL) -> tuple[DataFrame, DataFrame]:
     """Return ``(ok, rejects)``: rows without an error, and rows with one."""
-    ok = df.where(F.col(error_col).isNull()).drop(error_col)
-    rejects = df.where(F.col(error_col).isNotNull())
+    once = evaluated_once(df)
+    ok = once.where(F.col(error_col).isNull()).drop(error_col)
+    rejects = once.where(F.col(error_col).isNotNull())
     return ok, rejects
 
 
@@ -63,11 +76,11 @@ def apply_error_policy(df: DataFrame, policy: str, error_col: str = ERROR_COL) -
     DataFrame.  Returns ``(ok, rejects_or_None)``.
     """
     if policy == "skip":
-        return df.where(F.col(error_col).isNull()).drop(error_col), None
+        return evaluated_once(df).where(F.col(error_col).isNull()).drop(error_col), None
     if policy == "fail":
         guard = F.when(F.col(error_col).isNull(), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("rejected row: "), F.col(f"{error_col}.message"))).cast("boolean"))
-        return df.where(guard).drop(error_col), None
+        return evaluated_once(df).where(guard).drop(error_col), None
     if policy == "route":
         return split(df, error_col)
     raise ValueError(f"unknown error policy {policy!r}; use skip, fail or route")
