@@ -92,10 +92,7 @@ def read_text(spark: SparkSession, root: str, path_regex: str = ".*", recursive:
     schema = "offset bigint, body string, path string"
     if ignore_missing and not fs.exists(spark, root):
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("wholetext", "true")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    files = reader.text(root).select(F.col("value").alias("_text"), F.col("_metadata.file_path").alias("path"))
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=recursive).select(F.col("value").alias("_text"), F.col("_metadata.file_path").alias("path"))
     files = files.where(F.col("path").rlike(rf"\A(?:{path_regex})\z"))
     lines = files.select("path", F.inline(_lines_with_offsets(F.col("_text"))))
     cols = ["offset", "body"] + (["path"] if with_path else [])
