@@ -1,7 +1,7 @@
 """User code: per-record functions, whole-dataset functions and data counters.
 
 ``flat_map_rows`` runs a Python function on each record inside Arrow-batched
-``mapInPandas`` tasks; the function may emit any number of rows or raise to
+``mapInArrow`` tasks; the function may emit any number of rows or raise to
 reject the record, which is then routed with its input columns.
 """
 
@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sluice.errors import ERROR_COL, PARSE_ERROR
 
@@ -31,20 +32,22 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T
                              *in_fields, T.StructField("_message", T.StringType(), True)])
     out_names = out_schema.fieldNames()
     in_names = df.columns
+    arrow_schema = to_arrow_schema(combined)
+    empty = dict.fromkeys(combined.fieldNames())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for record in batch.to_dict("records"):
+            for record in batch.to_pylist():
                 try:
                     for out in fn(record):
-                        rows.append({"_kind": "row", **{k: out.get(k) for k in out_names}})
+                        rows.append({**empty, "_kind": "row", **{k: out.get(k) for k in out_names}})
                 except Exception as exc:
-                    rows.append({"_kind": "error", **{f"_in_{k}": record[k] for k in in_names},
+                    rows.append({**empty, "_kind": "error", **{f"_in_{k}": record[k] for k in in_names},
                                  "_message": f"{type(exc).__name__}: {exc}"})
-            yield pd.DataFrame(rows, columns=combined.fieldNames())
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    mixed = df.mapInPandas(run, combined)
+    mixed = df.mapInArrow(run, combined)
     ok = mixed.where(F.col("_kind") == "row").select(*out_names)
     err = F.struct(F.lit(PARSE_ERROR).alias("code"), F.col("_message").alias("message"), F.lit(stage).alias("stage"))
     rejects = mixed.where(F.col("_kind") == "error").select(*[F.col(f"_in_{k}").alias(k) for k in in_names],
