@@ -42,9 +42,14 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def split(df: DataFrame, error_col: str = ERROR_COL) -> tuple[DataFrame, DataFrame]:
-    """Return ``(ok, rejects)``: rows without an error, and rows with one."""
-    once = evaluated_once(df)
+def split(df: DataFrame, error_col: str = ERROR_COL, once: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Return ``(ok, rejects)``: rows without an error, and rows with one.
+
+    With ``once`` (for parsers) each row is evaluated exactly once before
+    routing; without it (for cheap rules) the routing filters may be pushed
+    into the scan, where Parquet statistics can skip row groups.
+    """
+    once = evaluated_once(df) if once else df
     ok = once.where(F.col(error_col).isNull()).drop(error_col)
     rejects = once.where(F.col(error_col).isNotNull())
     return ok, rejects

@@ -222,4 +222,4 @@ def first_failure(rules: Sequence[Rule], stage: str) -> Column:
 
 def validate(df: DataFrame, rules: Sequence[Rule], stage: str = "validate") -> tuple[DataFrame, DataFrame]:
     """Run ordered rules; return ``(valid rows unchanged, rejects with _error)``."""
-    return split(df.withColumn(ERROR_COL, first_failure(rules, stage)))
+    return split(df.withColumn(ERROR_COL, first_failure(rules, stage)), once=False)
