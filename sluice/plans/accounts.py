@@ -244,7 +244,7 @@ def protect_account_pii(spark: SparkSession, folder: str) -> DataFrame:
 
     base = scratch_path(spark, "pii_extract")
     write_snapshot(pii_extract(spark, folder), base, run_time_ms=1751241600000)
-    return read_latest_snapshot(spark, base)
+    return read_latest_snapshot(spark, base).drop("snapshot_time")
 
 
 # -------------------------------------------------------------- text and words
