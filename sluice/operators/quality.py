@@ -109,10 +109,6 @@ def is_credit_card(c: Column) -> Column:
     return shaped & F.when(shaped, luhn_ok(c)).otherwise(F.lit(False))
 
 
-def _digit(s: Column, i: Column) -> Column:
-    return F.substring(s, i + 1, 1).cast("int")
-
-
 def is_isbn13(c: Column) -> Column:
     shaped = _false_if_null(c.rlike(r"\A[0-9]{13}\z"))
     total = F.aggregate(F.sequence(F.lit(0), F.lit(12)), F.lit(0),

@@ -3,8 +3,6 @@ byte offsets, hour-stamped file selection and incremental listings."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,10 +109,6 @@ def hour_of_path(path: Column) -> Column:
     return F.when(text != "", epoch_millis(parts[0], parts[1], parts[2], parts[3], F.lit(0), F.lit(0)))
 
 
-def hour_text(ms: int) -> str:
-    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).strftime("%Y-%m-%d-%H")
-
-
 def select_hour_range(files: DataFrame, path_col: str, start_ms: int, end_ms: int) -> DataFrame:
     """Rows whose path names an hour in ``[start, end)``, with ``file_hour``."""
     h = hour_of_path(F.col(path_col))

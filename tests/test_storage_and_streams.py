@@ -5,7 +5,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.errors import split
 from sluice.operators.custom import flat_map_rows
 from sluice.plans import messages, storage, streams, trades
 from sluice.session import load_table, scratch_path
