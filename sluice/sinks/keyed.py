@@ -33,9 +33,8 @@ def reject_null_keys(df: DataFrame, keys: Sequence[str], stage: str = "upsert")
 def merge_latest(base: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                  columns: Sequence[str]) -> DataFrame:
     """Base rows whose key has no change, plus the last change per key (whole rows)."""
-    latest = latest_per_key(changes.select(*columns, *[o for o in order_by if o not in columns]),
-                            keys[0], order_by) if len(keys) == 1 else changes
-    latest = latest.select(*columns)
+    latest = latest_per_key(changes.select(*columns, *[o for o in order_by if o not in columns]), list(keys),
+                            order_by).select(*columns)
     kept = base.select(*columns).join(latest.select(*keys), list(keys), "left_anti")
     return kept.unionByName(latest)
 

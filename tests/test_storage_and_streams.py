@@ -175,3 +175,13 @@ def test_partition_writers_keep_all_rows(spark, small):
     assert trades.write_partition_avro(spark, small).count() == load_table(spark, small, "trade_feed").count()
     lines = storage.write_delimited(spark, small)
     assert lines.count() == p.count() and lines.where(F.col("line").contains('"')).count() == 0
+
+
+def test_upsert_with_composite_key_takes_last_change(spark):
+    table = scratch_path(spark, "composite")
+    base = spark.createDataFrame([(1, "a", "old"), (1, "b", "old"), (2, "a", "old")], "k1 int, k2 string, v string")
+    changes = spark.createDataFrame([(1, "a", "first", 1), (1, "a", "second", 2), (3, "c", "new", 1),
+                                     (None, "x", "bad", 9)], "k1 int, k2 string, v string, seq int")
+    out = keyed.upsert(spark, base, changes, ["k1", "k2"], ["seq"], table, ["k1", "k2", "v"])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a", "second"), (1, "b", "old"), (2, "a", "old"),
+                                                       (3, "c", "new")]
