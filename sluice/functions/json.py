@@ -55,18 +55,35 @@ def _kind_fits(kind: Column, dtype: T.DataType) -> Column:
     return F.lit(True)
 
 
+def is_object_at(variant: Column, path: str) -> Column:
+    """True when the value at ``path`` is a JSON object (cast to a map succeeds)."""
+    return F.try_variant_get(variant, path, "map<string,variant>").isNotNull()
+
+
+def array_at(variant: Column, path: str) -> Column:
+    """The elements at ``path`` as variants when it is a JSON array, else NULL."""
+    return F.try_variant_get(variant, path, "array<variant>")
+
+
 def field(variant: Column, path: str, dtype: T.DataType | str) -> Column:
-    """Strictly typed value at a JSON path (``$.a.b``, ``$.lines[0].sku``)."""
+    """Strictly typed value at a JSON path (``$.a.b``, ``$.lines[0].sku``).
+
+    Objects and arrays are recognised by a cast that only they survive, so no
+    type description of a whole nested value is built; a scalar's JSON type
+    is read from its own short type name.
+    """
     if isinstance(dtype, str):
         dtype = T._parse_datatype_string(dtype)
     if isinstance(dtype, T.StructType):
         inner = F.struct(*[field(variant, f"{path}.{f.name}", f.dataType).alias(f.name) for f in dtype.fields])
-        return F.when(_kind_fits(json_kind(variant, path), dtype), inner)
+        return F.when(is_object_at(variant, path), inner)
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StringType):
-        items = F.try_variant_get(variant, path, "array<variant>")
-        as_text = F.transform(items, lambda x: F.when(F.schema_of_variant(x) == "STRING",
-                                                      F.try_variant_get(x, "$", "string")))
-        return F.when(_kind_fits(json_kind(variant, path), dtype), as_text)
+        return F.transform(array_at(variant, path), lambda x: F.when(F.schema_of_variant(x) == "STRING",
+                                                                     F.try_variant_get(x, "$", "string")))
+    if isinstance(dtype, T.ArrayType):
+        return F.when(array_at(variant, path).isNotNull(), F.try_variant_get(variant, path, dtype.simpleString()))
+    if isinstance(dtype, T.MapType):
+        return F.when(is_object_at(variant, path), F.try_variant_get(variant, path, dtype.simpleString()))
     value = F.try_variant_get(variant, path, dtype.simpleString())
     return F.when(_kind_fits(json_kind(variant, path), dtype), value)
 
