@@ -44,6 +44,21 @@ def test_parse_access_logs(spark, small):
     assert got == want
 
 
+def test_log_traffic_counts_every_format(spark, small):
+    import collections
+
+    want = collections.Counter()
+    hot = collections.Counter()
+    for parse in (logs.parse_access_logs, logs.parse_object_store_logs, logs.parse_cdn_logs):
+        for r in parse(spark, small).collect():
+            key = (r.ts // 3_600_000 * 3_600_000, f"{str(r.http_status)[0]}xx")
+            want[key] += 1
+            hot[key] += r.ip == logs.HOT_CLIENT
+    got = {(int(r.hour.timestamp() * 1000), r.status_class): (r.n_requests, r.n_hot)
+           for r in logs.log_traffic_by_hour_status(spark, small).collect()}
+    assert got == {k: (n, hot[k]) for k, n in want.items()}
+
+
 def _purchase_docs(folder):
     for r in table(folder, "bus_messages"):
         if r["topic"] != "purchase-events" or r["payload"] is None:
