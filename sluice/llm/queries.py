@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import fingerprints, language, mixing, packing, quality, secrets, toxicity, vector_search
+from sluice.llm import fingerprints, language, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
 from sluice.session import load_table
 
 
@@ -75,6 +75,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.search(load_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return near_duplicates.near_duplicates(load_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones."""
     documents = load_table(spark, folder, "documents")
