@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import fingerprints, language, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
+from sluice.llm import fingerprints, language, mixing, near_duplicates, packing, passages, quality, secrets, toxicity, vector_search
 from sluice.session import load_table
 
 
@@ -75,6 +75,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.search(load_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses as parts of repeated passages, and a digest of the rest."""
+    found = passages.remove_repeats(load_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return near_duplicates.near_duplicates(load_table(spark, folder, "documents"))
