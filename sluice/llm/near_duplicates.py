@@ -9,9 +9,9 @@ of partitions follows the size of the sets, in bands; a set that may have a
 partner in the next band has signatures there too.
 
 Documents with the same set are one class from the start.  Within the group of
-a signature every class is compared with the least one, and only classes that
-this leaves unlinked are compared with each other, so large groups of copies
-cost one comparison each.
+a signature every class is compared with the least one, then each that is still
+alone with the one most like it, and at last those that aren't connected yet
+with each other.  Large groups of copies so cost about one comparison each.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from sluice.llm.components import components, saved
-from sluice.llm.text_arrays import Words, _range_hashes, mix, text_column
+from sluice.llm.text_arrays import Words, _range_hashes, mix, slices, text_column
 
 SHINGLE = 5
 LEAST_SIMILARITY = (3, 4)
@@ -135,44 +135,58 @@ def common_shingles(documents: DataFrame, text: str) -> np.ndarray:
     return np.sort(counts.select("shingle").toArrow()["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``pairs`` (``a``, ``b``: document ids) with ``linked``, by the texts themselves."""
-    needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "ids")
+def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``: document ids) that are similar by the texts themselves."""
+    pairs = saved(pairs, "pairs")
+    needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
     if needed.count() <= BROADCAST_IDS:
         needed = F.broadcast(needed)
-    texts = documents.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(needed, "_id").dropDuplicates(["_id"])
-    texts = saved(texts, "texts")
-    side = lambda name: texts.select(F.col("_id").alias(name), F.col("_text").alias(f"text_{name}"))
+    texts = saved(documents.join(needed, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     check = F.arrow_udf(_compare, BooleanType())
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", check("text_a", "text_b").alias("linked"))
+    return saved(pairs.join(side("a"), "a").join(side("b"), "b").where(check("text_a", "text_b")).select("a", "b"), "links")
 
 
 def _compare(a: pa.Array, b: pa.Array) -> pa.Array:
-    step = 128
-    return pa.concat_arrays([similar(a.slice(i, step), b.slice(i, step)) for i in range(0, max(len(a), 1), step)])
+    out = [pa.array([], pa.bool_())]
+    for start, left in slices(a):  # neither side of a step is larger than a slice
+        for at, right in slices(b.slice(start, len(left))):
+            out.append(similar(left.slice(at, len(right)), right))
+    return pa.concat_arrays(out)
 
 
-def _left_over(pairs: DataFrame) -> DataFrame:
-    """Pairs of classes that met the same hub, of which one at least isn't linked to it, and which can be similar."""
-    sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("open")).where("open > 0 and n > 1")
+def _open_pairs(pairs: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of classes that met the same hub, can be similar and aren't in one of ``groups`` yet.
+
+    With ``nearest``, only the pair that looks most alike for each class that
+    is still alone.
+    """
+    known = groups.withColumnRenamed("node", "id")
+    members = pairs.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    dealt = (pairs.join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+    dealt = (members.join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("hub", "id", "linked", "counts", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+             .select("hub", "id", "component", "counts", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, linked, own = (group[c].to_numpy() for c in ("id", "linked", "own"))
+        ids, component, own = (group[c].to_numpy() for c in ("id", "component", "own"))
         counts = np.stack([np.frombuffer(x, np.uint8) for x in group["counts"].to_pylist()])
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for row in left:
-            mates = right[(ids[right] > ids[row]) if i == j else slice(None)]
-            mates = mates[~(linked[mates] & linked[row])]
-            mates = mates[possible(counts[row][None], counts[mates])] if len(mates) else mates
+        for row in np.flatnonzero((own == i) | nearest):
+            mates = np.flatnonzero((own == j if own[row] == i else own == i) & (component != component[row]))
+            if not nearest and i == j:
+                mates = mates[ids[mates] > ids[row]]
+            elif nearest and component[row] != ids[row]:
+                continue
+            mates = mates[possible(counts[row][None], counts[mates])]
+            if nearest and len(mates):
+                mates = mates[[np.minimum(counts[row], counts[mates]).sum(-1, dtype=np.int64).argmax()]]
             a.append(np.full(len(mates), ids[row]))
             b.append(ids[mates])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     return dealt.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
@@ -199,10 +213,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     named = lambda prefix: classes.select(F.col("set_id").alias(f"{prefix}_set"), F.col("id").alias(prefix), F.col("counts").alias(f"{prefix}_counts"))
     pairs = saved(met.withColumnRenamed("set_id", "id_set").join(named("id"), "id_set").join(named("hub"), "hub_set")
                   .select("id", "hub", F.col("id_counts").alias("counts"), _can_match("id_counts", "hub_counts").alias("possible")), "pairs")
-    first = saved(_verified(pairs.where("possible").select(F.col("id").alias("a"), F.col("hub").alias("b")), rows, "doc_id", "text"), "first")
-    judged = pairs.join(first.where("linked").select(F.col("a").alias("id"), F.col("b").alias("hub"), "linked"), ["id", "hub"], "left")
-    second = _verified(saved(_left_over(judged.withColumn("linked", F.coalesce("linked", F.lit(False)))), "second"), rows, "doc_id", "text")
-    groups = components(first.unionByName(second).where("linked").select("a", "b"))
+    links = _verified(pairs.where("possible").select(F.col("id").alias("a"), F.col("hub").alias("b")), rows)
+    groups = components(links)
+    for nearest in (True, False):
+        links = links.unionByName(_verified(_open_pairs(pairs, groups, nearest), rows))
+        groups = components(links)
 
     named = classes.select("set_id", "id").join(groups.withColumnRenamed("node", "id"), "id").select("set_id", "component")
     known = classes.select("set_id", "id").join(named, "set_id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
