@@ -25,13 +25,13 @@ def parse(text: Column) -> Column:
 
 
 def payload_text(payload: Column) -> Column:
-    """UTF-8 text of a binary payload."""
-    return F.decode(payload, "UTF-8")
+    """UTF-8 text of a binary payload; NULL where the bytes are malformed."""
+    return F.try_validate_utf8(payload.cast("string"))
 
 
 def is_object(text: Column, variant: Column) -> Column:
     """True when ``text`` parsed and is a JSON object."""
-    return F.coalesce(variant.isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
+    return F.coalesce(variant.isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
 def json_kind(variant: Column, path: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.reshape import from_bytes, to_bytes
+from sluice.operators.reshape import from_bytes, to_bytes, utf8_text
 
 HASH_ALGORITHMS = ("MD2", "MD5", "SHA1", "SHA256", "SHA384", "SHA512")
 
@@ -86,7 +86,7 @@ def encode(c: Column, method: str, dtype: str = "binary") -> Column:
     if m == "HEX":
         return F.lower(F.hex(b))
     if m == "NONE":
-        return F.decode(b, "UTF-8")
+        return utf8_text(b)
     raise ValueError(f"unknown encoding {method!r}")
 
 
@@ -115,7 +115,7 @@ def recode_columns(df: DataFrame, encodings: Mapping[str, str], keep: list[str]
                 cols.append(encode(F.col(f"`{c}`"), encodings[c], types[c]).alias(c))
             else:
                 raw = decode(F.col(f"`{c}`"), encodings[c])
-                cols.append((F.decode(raw, "UTF-8") if output == "string" else raw).alias(c))
+                cols.append((utf8_text(raw) if output == "string" else raw).alias(c))
         elif keep and c in keep:
             cols.append(F.col(f"`{c}`"))
     return df.select(*cols)

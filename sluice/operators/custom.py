@@ -40,11 +40,12 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T
             rows = []
             for record in batch.to_pylist():
                 try:
-                    for out in fn(record):
-                        rows.append({**empty, "_kind": "row", **{k: out.get(k) for k in out_names}})
+                    made = [{**empty, "_kind": "row", **{k: out.get(k) for k in out_names}} for out in fn(record)]
                 except Exception as exc:
                     rows.append({**empty, "_kind": "error", **{f"_in_{k}": record[k] for k in in_names},
                                  "_message": f"{type(exc).__name__}: {exc}"})
+                else:
+                    rows += made
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     mixed = df.mapInArrow(run, combined)

@@ -122,6 +122,11 @@ def to_bytes(c: Column, dtype: str) -> Column:
     raise ValueError(f"cannot convert {dtype} to bytes")
 
 
+def utf8_text(b: Column) -> Column:
+    """Text of UTF-8 bytes; NULL where they are malformed, for example cut inside a character."""
+    return F.try_validate_utf8(b.cast("string"))
+
+
 BYTE_WIDTH = {"int": 4, "bigint": 8, "double": 8, "float": 4, "boolean": 1, "smallint": 2, "tinyint": 1}
 
 
@@ -130,7 +135,7 @@ def from_bytes(b: Column, dtype: str) -> Column:
     other than 0/1) gives NULL; ``bytes_error`` reports such values."""
     t = _norm(dtype)
     if t == "string":
-        return F.decode(b, "UTF-8")
+        return utf8_text(b)
     if t == "binary":
         return b
     width = BYTE_WIDTH.get(t)
@@ -159,7 +164,7 @@ def from_bytes(b: Column, dtype: str) -> Column:
 def bytes_error(b: Column, dtype: str) -> Column:
     """True when a non-NULL byte value cannot decode as ``dtype``."""
     t = _norm(dtype)
-    if t in ("string", "binary"):
+    if t == "binary":
         return F.lit(False)
     return b.isNotNull() & from_bytes(b, t).isNull()
 

@@ -86,8 +86,7 @@ def upsert_key_value(spark: SparkSession, folder: str, table_base: str | None =
     kv, _rejects = keyed.key_value_rows(load_table(spark, folder, "db_accounts"), "USER_NAME", "EMAIL",
                                         ["ACCOUNT_ID"])
     base = table_base or scratch_path(spark, "login_email_kv")
-    files.write_snapshot(kv, base, 1)
-    return sources.read_latest_snapshot(spark, base).select("key", "value")
+    return documents.write_keyed_documents(kv, base, "key")
 
 
 ACCOUNT_CELLS = {"NAME": "string", "EMAIL": "string", "LOGIN_COUNT": "int", "CREDIT_LIMIT": "double",
@@ -114,8 +113,7 @@ def write_documents(spark: SparkSession, folder: str, store_path: str | None = N
     docs = documents.documents(load_table(spark, folder, "db_accounts"), "ACCOUNT_ID",
                                ["USER_NAME", "EMAIL", "COUNTRY_CODE", "CREDIT_LIMIT"])
     target = store_path or scratch_path(spark, "account_docs")
-    documents.write_keyed_documents(docs, target, "id", fmt="json")
-    return spark.read.schema("id string, doc string").json(target)
+    return documents.write_keyed_documents(docs, target, "id", fmt="json")
 
 
 def write_search_index(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
@@ -124,8 +122,7 @@ def write_search_index(spark: SparkSession, folder: str, index_path: str | None
     docs, _dropped = documents.search_documents(p, "order_ref", {"item": "sku", "price": "unit_price"},
                                                 ["user", "quantity"], ["ts", "item", "price", "user"])
     target = index_path or scratch_path(spark, "order_index")
-    docs.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return documents.write_keyed_documents(docs, target, "id")
 
 
 WRITE_SEARCH_INDEX_SQL = """

@@ -41,13 +41,15 @@ def merge_latest(base: DataFrame, changes: DataFrame, keys: Sequence[str], order
 
 def upsert(spark: SparkSession, base: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str],
            table_path: str, columns: Sequence[str]) -> DataFrame:
-    """Merge ``changes`` into ``base`` by key and publish the result as the next version.
+    """Merge ``changes`` into the table by key and publish the result as the next version.
 
-    Returns the published version read back.
+    ``base`` is what a table without any version yet starts from.  Returns the
+    published version read back.
     """
     good, _rejects = reject_null_keys(changes, keys)
-    merged = merge_latest(base, good, keys, order_by, columns)
     versions = published_snapshots(spark, table_path)
+    current = spark.read.parquet(f"{table_path}/snapshot={versions[-1]}") if versions else base
+    merged = merge_latest(current, good, keys, order_by, columns)
     version = (versions[-1] + 1) if versions else 1
     write_snapshot(merged, table_path, version)
     return spark.read.parquet(f"{table_path}/snapshot={version}")

@@ -47,12 +47,15 @@ def sliding_window_totals(purchases: DataFrame, width: str = "1 hour", slide: st
 
 
 def tumbling_trade_totals(trades: DataFrame, width: str = "5 minutes", watermark: str | None = None) -> DataFrame:
-    """Trades, volume and volume-weighted price per window and ticker (decoded trades)."""
+    """Trades, volume and volume-weighted price per window and ticker (decoded trades).
+
+    The price is NULL where the volume is zero.
+    """
     df = event_time(trades, "ts")
     df, w = windowed(df, "event_time", width, None, watermark)
     out = df.groupBy(w.alias("window"), "ticker").agg(
         F.count(F.lit(1)).alias("n_trades"), F.sum(F.col("num").cast("bigint")).alias("volume"),
-        (F.sum(F.col("num") * F.col("price")) / F.sum("num")).alias("vwap"))
+        F.try_divide(F.sum(F.col("num") * F.col("price")), F.sum("num")).alias("vwap"))
     return out.select(F.col("window.start").alias("window_start"), "ticker", "n_trades", "volume", "vwap")
 
 

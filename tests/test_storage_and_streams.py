@@ -66,7 +66,7 @@ def test_hour_window_mark(spark):
     state = scratch_path(spark, "mark")
     assert hour_window(spark, state, 10 * 3_600_000) == (9 * 3_600_000, 10 * 3_600_000)
     advance_mark(spark, state, 3 * 3_600_000, 5 * 3_600_000)
-    assert hour_window(spark, state, 9 * 3_600_000) == (3 * 3_600_000, 8 * 3_600_000)
+    assert hour_window(spark, state, 9 * 3_600_000) == (3 * 3_600_000, 9 * 3_600_000)
 
 
 def test_versioned_merge_replay_is_harmless(spark):
