@@ -40,7 +40,8 @@ SAMPLE_DOCUMENTS, COMMON = 10_000, 5
 BLOCK = 2048
 
 # Parts of the hash range in which a class counts its shingles, to rule out pairs without their texts.
-PARTS = 512
+# Sets of over DENSE shingles to a part are also counted in finer parts, which hold half as many to as many.
+PARTS, DENSE = 512, 4
 
 # Document ids that may be broadcast to pick their texts.
 BROADCAST_IDS = 1_000_000
@@ -90,6 +91,13 @@ def signatures(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def part_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of PARTS equal parts of the hash range, followed by the finer counts of large sets."""
+    count = lambda bits: np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+    bits, finer = PARTS.bit_length() - 1, (len(shingles) // (DENSE * PARTS)).bit_length()
+    return count(bits) + (count(bits + finer) if finer else b"")
+
+
 class Profiler:
     def __init__(self, common: np.ndarray):
         self.common = common
@@ -99,7 +107,7 @@ class Profiler:
         for one in shingle_sets(strings):
             size.append(len(one))
             ids.append(int(mix(one).sum(dtype=np.uint64).astype(np.int64)))
-            counts.append(np.minimum(np.bincount((one >> np.uint64(64 - PARTS.bit_length() + 1)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes())
+            counts.append(part_counts(one))
             marks.append(signatures(one, self.common).astype(np.int64) if len(one) else np.zeros(0, np.int64))
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in marks])]).astype(np.int32)
         flat = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(marks) if marks else np.zeros(0, np.int64)))
@@ -113,6 +121,16 @@ def possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return enough | (a == 255).any(-1) | (b == 255).any(-1)
 
 
+def possible_in_fine(a: bytes, b: bytes) -> bool:
+    """The same by the finer counts of two large sets, in the parts of the smaller one."""
+    fine = [np.frombuffer(x, np.uint8)[PARTS:] for x in (a, b)]
+    parts = min(map(len, fine))
+    if not parts:
+        return True
+    wide = [x.reshape(parts, -1) for x in fine]
+    return bool(possible(*(np.where((x == 255).any(1), 255, np.minimum(x.sum(1, dtype=np.int64), 255)) for x in wide)))
+
+
 def similar(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether each two texts share three quarters of their shingles."""
     most, of = LEAST_SIMILARITY
@@ -171,7 +189,8 @@ def _open_pairs(pairs: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame
 
     def compare(group: pa.Table) -> pa.Table:
         ids, component, own = (group[c].to_numpy() for c in ("id", "component", "own"))
-        counts = np.stack([np.frombuffer(x, np.uint8) for x in group["counts"].to_pylist()])
+        packed = group["counts"].to_pylist()
+        counts = np.stack([np.frombuffer(x, np.uint8, PARTS) for x in packed])
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for row in np.flatnonzero((own == i) | nearest):
@@ -183,6 +202,7 @@ def _open_pairs(pairs: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame
             mates = mates[possible(counts[row][None], counts[mates])]
             if nearest and len(mates):
                 mates = mates[[np.minimum(counts[row], counts[mates]).sum(-1, dtype=np.int64).argmax()]]
+            mates = np.array([m for m in mates if possible_in_fine(packed[row], packed[m])], np.int64)
             a.append(np.full(len(mates), ids[row]))
             b.append(ids[mates])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -227,8 +247,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 def _can_match(a: str, b: str):
     def check(x: pa.Array, y: pa.Array) -> pa.Array:
-        read = lambda v: np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(-1, PARTS)
-        return pa.array(possible(read(x), read(y)))
+        left, right = x.to_pylist(), y.to_pylist()
+        read = lambda v: np.frombuffer(b"".join(c[:PARTS] for c in v), np.uint8).reshape(-1, PARTS)
+        return pa.array([bool(rough) and possible_in_fine(a, b) for rough, a, b in zip(possible(read(left), read(right)), left, right)], pa.bool_())
 
     check.__annotations__ = {"x": pa.Array, "y": pa.Array, "return": pa.Array}
     return F.arrow_udf(check, BooleanType())(a, b)

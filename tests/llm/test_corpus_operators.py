@@ -49,6 +49,21 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert sorted(tuple(r) for r in found) == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, least))]
 
 
+def test_long_documents_are_compared_by_finer_counts(spark):
+    rng = random.Random(8)
+    line = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    base = line(9000)
+    edited = [w if i % 60 else "edit" for i, w in enumerate(base)]  # 0.85 alike
+    half = base[:4500] + line(4500)
+    found = near_duplicates.near_duplicates(make_documents(spark, [" ".join(w) for w in (base, half, edited, base[:6900], line(9000))]))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [0, 1, 0, 0, 4]
+    numbers, count = np.random.default_rng(1), near_duplicates.part_counts
+    for size in (4000, 4200, 90_000):
+        whole, other = (np.sort(numbers.integers(0, 2**64, size, dtype=np.uint64)) for _ in range(2))
+        assert near_duplicates.possible_in_fine(count(whole), count(np.delete(whole, np.s_[::4])))
+        assert not near_duplicates.possible_in_fine(count(whole), count(other))
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     size, seen = 35, {}
     words = [(t or "").split() for t in texts]
