@@ -122,10 +122,17 @@ def dedup_first_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     """The first or last whole row per key by ``order_by`` (NULLs sort first)."""
     if pick not in ("first", "last"):
         raise ValueError("pick must be 'first' or 'last'")
+    return dedup_first_and_last(df, keys, order_by, "_pick", [pick]).drop("_pick")
+
+
+def dedup_first_and_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick_col: str,
+                         picks: Sequence[str] = ("first", "last")) -> DataFrame:
+    """The first and the last whole row per key in one aggregation, told apart by ``pick_col``."""
     key = F.struct(*[F.col(f"`{o}`").alias(f"_o{i}") for i, o in enumerate(order_by)], _row_struct(df).alias("_row"))
-    agg = F.min(key) if pick == "first" else F.max(key)
-    best = df.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(agg.alias("_best"))
-    return best.select(*[F.col(f"_best._row.`{c}`").alias(c) for c in df.columns])
+    ends = {"first": F.min(key), "last": F.max(key)}
+    found = df.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(*[ends[p].alias(p) for p in picks])
+    each = found.select(F.inline(F.array(*[F.struct(F.lit(p).alias("_pick"), F.col(f"{p}._row").alias("_row")) for p in picks])))
+    return each.select(*[F.col(f"_row.`{c}`").alias(c) for c in df.columns], F.col("_pick").alias(pick_col))
 
 
 def pivot_attributes(df: DataFrame, key: str, name_col: str, value_col: str, names: Sequence[str],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sluice.operators import aggregate as agg
 from sluice.operators import joins, quality
 from sluice.session import load_table
+from sluice.sinks.errors import store_errors
 
 PURCHASE_COLUMNS = ["ts", "user", "item", "price", "quantity", "account_id", "order_ref", "store", "currency"]
 
@@ -36,16 +37,17 @@ def accounts_with_country(spark: SparkSession, folder: str, columns=("ACCOUNT_ID
     return mapped
 
 
-def valid_purchase_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def valid_purchase_revenue_by_country(spark: SparkSession, folder: str, errors_path: str | None = None) -> DataFrame:
     """Orders and revenue per (country, segment) over valid purchase lines.
 
-    Lines are validated first (rejects keep their rule code); valid lines are
+    Lines are validated first (rejects go to the error dataset and are counted
+    under the observation ``invalid_purchase_lines``); valid lines are
     pre-aggregated per (account, order) so the join to accounts moves one row
     per order instead of one per line, then totalled per country and segment.
     """
     purchases = load_table(spark, folder, "purchases").select("account_id", "order_ref", "price", "quantity")
-    valid, _rejects = quality.validate(purchases, price_rules(), stage="validate_price")
-    valid = valid.observe("valid_purchase_lines", F.count(F.lit(1)).alias("valid_lines"))
+    valid, rejects = quality.validate(purchases, price_rules(), stage="validate_price")
+    store_errors(spark, errors_path, rejects.observe("invalid_purchase_lines", F.count(F.lit(1)).alias("invalid_lines")))
     per_order = (valid.where(F.col("account_id").isNotNull())
                  .groupBy("account_id", "order_ref")
                  .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -157,9 +159,7 @@ def dedup_first_last(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, the earliest and the latest whole row by (ts, order_ref, item)."""
     p = load_table(spark, folder, "purchases")
     order = ["ts", "order_ref", "item"]
-    first = agg.dedup_first_last(p, ["user"], order, "first").withColumn("pick", F.lit("first"))
-    last = agg.dedup_first_last(p, ["user"], order, "last").withColumn("pick", F.lit("last"))
-    return first.unionByName(last)
+    return agg.dedup_first_and_last(p, ["user"], order, "pick")
 
 
 DEDUP_FIRST_LAST_SQL = """
