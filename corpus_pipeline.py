@@ -14,14 +14,15 @@ from sluice.llm import language, mixing, near_duplicates, packing, secrets
 from sluice.llm.queries import word_vocabulary
 from sluice.session import load_table, scratch_path
 
-# A language is believed from this score on; with a handful of languages a lower one is little more than a guess.
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts, numbers, mere punctuation."""
+    """Drop documents without a recognisable language: null texts, numbers, mere punctuation.
+
+    The score doesn't count: it is shared among all languages, so it is low
+    for short texts and close languages, and falls with every language added.
+    """
     found = language.identify(docs.withColumn("_own", F.struct("*")), language.learn(docs, docs))
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_own.*")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_own.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import fingerprints, language, mixing, near_duplicates, packing, passages, quality, secrets, toxicity, vector_search
 from sluice.llm.components import components
 
@@ -182,6 +183,19 @@ def test_language_separates_alphabets_of_habit(spark):
     assert language.identify(make_documents(spark, ["a"]), None).first().lang_pred == "und"
 
 
+def test_short_texts_and_close_languages_stay(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    shared = [word() for _ in range(30)]
+    languages = {f"l{i}": [*shared, *(word() for _ in range(2 if i < 3 else 30))] for i in range(12)}  # the first three are close
+    rows = [(" ".join(rng.choices(words, k=40)), name) for name, words in languages.items() for _ in range(30)]
+    rows += [(words[-1], None) for words in languages.values()] + [(" ".join(shared[:9]), None)]
+    gone = [None, "", "12 34", "?!"]
+    documents = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, *((t, None) for t in gone)])], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, documents, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(len(rows)))
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     plain = ["river", "cloud", "table", "garden", "window", "paper"]
     table = sample({"0": plain})
