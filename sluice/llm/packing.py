@@ -8,12 +8,15 @@ first sequence that still has enough of it.
 
 from __future__ import annotations
 
+import json
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +46,16 @@ class Tokens:
     """Token ids of texts by a byte-level vocabulary that lower-cases and never joins words across blanks.
 
     Texts are cut at blanks and between ASCII letters and signs, where such a
-    vocabulary always cuts; each different part is tokenised once.
+    vocabulary always cuts; each different part is tokenised once.  Only the
+    vocabulary's added tokens, such as end marks, reach across these cuts, so
+    texts that quote one are tokenised whole.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = "|".join(re.escape(x["content"]) for x in json.loads(definition).get("added_tokens") or [])
         self.forget()
 
     def forget(self) -> None:
@@ -65,6 +71,17 @@ class Tokens:
 
     def of(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the range of each text."""
+        ids, bounds = self._by_parts(strings)
+        quoting = pc.match_substring_regex(strings, self.added, ignore_case=True).fill_null(False) if self.added else None
+        if quoting is None or not quoting.true_count:
+            return ids, bounds
+        each = np.split(ids, bounds[1:-1])
+        rows = np.flatnonzero(quoting.to_numpy(zero_copy_only=False))
+        for i, x in zip(rows, self.tokenizer.encode_batch_fast([strings[i].as_py() for i in rows], add_special_tokens=False)):
+            each[i] = np.array(x.ids, ids.dtype)
+        return np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
+
+    def _by_parts(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(strings)
         data = LOWER[data]
         letter, sign, inside = LETTER[data], SIGN[data], ~SPACE[data]

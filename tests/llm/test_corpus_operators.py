@@ -125,6 +125,8 @@ def test_packing_keeps_every_token_once(spark, texts, vocabulary):
     from tokenizers import Tokenizer
 
     texts = [*texts, "Don't STOP—it's 12.5% naïve! Ünïcode:Σίσυφος", "éa b"]
+    # Made-up quotes of the vocabulary's own marks.
+    texts += ["It ends with<|endoftext|>, they say. " * 3, "<|startoftext|>", "not <|ENDOFTEXT|> nor <| endoftext |>"]
     tokenizer = Tokenizer.from_str(vocabulary)
     rows = packing.pack(make_documents(spark, texts), vocabulary, with_ids=True, group_size=16, room=512).collect()
     for i, text in enumerate(texts):
