@@ -1,9 +1,11 @@
 """Document fingerprints that stay comparable between texts of very unequal length.
 
 A fingerprint keeps every hash of five-word shingles that lies in the lowest
-fixed fraction of the hash range, so it grows with its text and the
-fingerprint of a union is the union of fingerprints.  All steps are built-in
-DataFrame functions.
+fixed fraction of the hash range, so it grows with its text, and at least a
+fixed number of the smallest ones, so short texts are kept whole.  Merging the
+fingerprints of two texts gives the fingerprint of all their shingles.  Two
+fingerprints are compared in the range of hashes that both cover.  All steps
+are built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -12,38 +14,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 4
+# The smallest hashes that are kept even above the fraction.
+LEAST_HASHES = 128
 
 # Documents that one task puts in order, and the most ranges of ids they are split into.
 BUCKET_ROWS = 20_000
 MOST_BUCKETS = 4096
 
 
+def _lowest(hashes: str | Column, fraction: float) -> Column:
+    """The part of sorted, distinct hashes that a fingerprint keeps."""
+    most = -(1 << 63) + int(fraction * (1 << 64))
+    return F.slice(hashes, F.lit(1), F.greatest(F.size(F.filter(hashes, lambda h: h < most)), F.lit(LEAST_HASHES)))
+
+
 def add_fingerprint(documents: DataFrame, text: str, name: str, fraction: float = FRACTION, size: int = SHINGLE) -> DataFrame:
     """Append the sorted array of retained shingle hashes of column ``text`` as ``name``.
 
-    A text of fewer words is one shingle.  The smallest hash is always kept,
-    so only null texts and texts without words have an empty fingerprint.
+    A text of fewer words is one shingle.  Only null texts and texts without
+    words have an empty fingerprint.
     """
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[ \t-\r]+"), lambda w: w != "")
     hashed = documents.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w))).withColumn("_n", F.size("_words"))
     shingle = lambda i: F.xxhash64(*[F.get("_words", i + j) for j in range(size)])
     shingles = F.when(F.col("_n") > 0, F.transform(F.sequence(F.lit(0), F.greatest(F.col("_n") - size, F.lit(0))), shingle))
-    most = -(1 << 63) + int(fraction * (1 << 64))
-    low = hashed.withColumn("_all", shingles).withColumn("_low", F.filter("_all", lambda h: h < most))
-    kept = F.when(F.size("_low") > 0, F.sort_array(F.array_distinct("_low"))).when(F.col("_n") > 0, F.array(F.array_min("_all")))
-    return low.withColumn(name, F.coalesce(kept, F.array().cast("array<bigint>"))).drop("_words", "_n", "_all", "_low")
+    every = hashed.withColumn("_all", F.sort_array(F.array_distinct(shingles)))
+    return every.withColumn(name, F.coalesce(_lowest("_all", fraction), F.array().cast("array<bigint>"))).drop("_words", "_n", "_all")
+
+
+def merged(a: str, b: str, fraction: float = FRACTION) -> Column:
+    """The fingerprint of the shingles of both texts together."""
+    return _lowest(F.sort_array(F.array_union(a, b)), fraction)
+
+
+def _covered(a: str, b: str) -> Column:
+    """How many hashes of ``a`` lie in the range that ``b`` covers: all hashes for a text kept whole, else up to its last."""
+    return F.when(F.size(b) < LEAST_HASHES, F.size(a)).otherwise(F.size(F.filter(a, lambda h: h <= F.get(b, F.size(b) - 1))))
 
 
 def likeness(a: str, b: str) -> Column:
     """Estimated share of shingles that two texts have in common, of all shingles of either; 1 for two empty ones."""
     common = F.size(F.array_intersect(a, b))
-    return F.coalesce(common / F.nullif(F.size(a) + F.size(b) - common, F.lit(0)), F.lit(1.0)).cast("double")
+    return F.coalesce(common / F.nullif(_covered(a, b) + _covered(b, a) - common, F.lit(0)), F.lit(1.0)).cast("double")
 
 
 def containment(a: str, b: str) -> Column:
-    """Estimated share of the first text's shingles that the second contains; 1 if the first is empty."""
-    return F.coalesce(F.size(F.array_intersect(a, b)) / F.nullif(F.size(a), F.lit(0)), F.lit(1.0)).cast("double")
+    """Estimated share of the first text's shingles that the second contains; 1 if the first is empty.
+
+    Null if it can't be told, because no hash of a very short first text lies
+    in the range that the fingerprint of a long second one covers.
+    """
+    share = F.size(F.array_intersect(a, b)) / F.nullif(_covered(a, b), F.lit(0))
+    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(share).cast("double")
 
 
 def printed(fingerprint: str) -> Column:

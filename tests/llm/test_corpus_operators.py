@@ -171,6 +171,41 @@ def test_fingerprints_and_next_document(spark, texts):
     assert [i for i, m in enumerate(marks) if not m] == [i for i, t in enumerate(texts) if not (t or "").split()]
 
 
+def test_fingerprints_measure_short_texts(spark):
+    rng = random.Random(12)
+    line = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    shingles = lambda w: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))}
+    pairs = []
+    for n in (1, 5, 9, 14, 40, 100):
+        for _ in range(10):
+            inner = line(n)
+            pairs += [(inner, line(30) + inner + line(20)), (inner, inner[:n // 2] + line(9)), (inner, line(2000) + inner + line(2000))]
+    pairs += [(x := line(3000), x[:1500] + line(1500)), (x, line(500) + x + line(9000))]
+    rows = spark.createDataFrame([(i, " ".join(a), " ".join(b)) for i, (a, b) in enumerate(pairs)], "i int, a string, b string")
+    marked = fingerprints.add_fingerprint(fingerprints.add_fingerprint(rows, "a", "x"), "b", "y")
+    found = marked.select("i", fingerprints.likeness("x", "y").alias("alike"), fingerprints.containment("x", "y").alias("inside")).orderBy("i").collect()
+    unknown = 0
+    for (a, b), r in zip(pairs, found):
+        a, b = shingles(a), shingles(b)
+        alike, inside = len(a & b) / len(a | b), len(a & b) / len(a)
+        if len(b) < 128:
+            assert (r.alike, r.inside) == pytest.approx((alike, inside))
+        else:
+            assert r.alike == pytest.approx(alike, abs=0.06) and (r.inside is None or r.inside == pytest.approx(inside, abs=0.06))
+            unknown += r.inside is None and len(a) > 9
+    assert not unknown
+
+
+def test_merged_fingerprints_are_those_of_all_shingles(spark):
+    rng = random.Random(13)
+    line = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    rows = [(a, b, f"{a} {b}") for a, b in ((line(m), line(n)) for m in (1, 20, 150, 3000) for n in (2, 90, 700))]
+    marked = spark.createDataFrame(rows, "a string, b string, c string")
+    for text in "abc":
+        marked = fingerprints.add_fingerprint(marked, text, f"{text}_mark", size=1)
+    assert all(r.both == r.c_mark for r in marked.select("c_mark", fingerprints.merged("a_mark", "b_mark").alias("both")).collect())
+
+
 def sample(kinds, n=60):
     rng = random.Random(5)
     rows = [(" ".join(rng.choices(words, k=30)), label) for label, words in kinds.items() for _ in range(n)]
