@@ -5,7 +5,8 @@ opened in an Arrow-batched task with the standard library (``zipfile`` and
 ``ElementTree``): one sheet, picked by name or index, becomes rows of cell
 text keyed by column letter.  Picking, renaming and typing columns, row
 limits and error routing are Spark expressions on those rows.  A missing
-cell is NULL; formula cells are skipped (NULL).
+cell is NULL; formula cells are skipped (NULL).  A workbook that can't be read
+or lacks the sheet is one rejected row.
 """
 
 from __future__ import annotations
@@ -26,10 +27,14 @@ _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 CELL_ROWS = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("sheet", T.StringType()),
     T.StructField("row", T.LongType()), T.StructField("data_row", T.LongType()),
-    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("cells", T.MapType(T.StringType(), T.StringType())), T.StructField("problem", T.StringType()),
 ])
 
 
+class EmptyRow(ValueError):
+    """An empty row in a sheet that must not have any."""
+
+
 def _sheet_rows(content: bytes, sheet, skip_first_row: bool, terminate_if_empty_row: bool):
     """``(sheet name, [(row number, data row index, {letter: text})])`` of one workbook."""
     import io
@@ -62,7 +67,7 @@ def _sheet_rows(content: bytes, sheet, skip_first_row: bool, terminate_if_empty_
     for row in root.iter(f"{_NS}row"):
         number = int(row.get("r"))
         if terminate_if_empty_row and last is not None and number > last + 1:
-            raise ValueError(f"empty row before row {number} in sheet {name}")
+            raise EmptyRow(f"empty row before row {number} in sheet {name}")
         last = number
         cells = {}
         for c in row.iter(f"{_NS}c"):
@@ -86,7 +91,7 @@ def _sheet_rows(content: bytes, sheet, skip_first_row: bool, terminate_if_empty_
             skip_first_row = False
             continue
         if terminate_if_empty_row and not cells:
-            raise ValueError(f"empty row {number} in sheet {name}")
+            raise EmptyRow(f"empty row {number} in sheet {name}")
         index += 1
         rows.append((number, index, cells))
     return name, rows
@@ -94,16 +99,28 @@ def _sheet_rows(content: bytes, sheet, skip_first_row: bool, terminate_if_empty_
 
 def workbook_cells(files: DataFrame, sheet, skip_first_row: bool = False,
                    terminate_if_empty_row: bool = False) -> DataFrame:
-    """Rows of cell text, one per sheet row, from ``binaryFile`` rows (path, content)."""
+    """Rows of cell text, one per sheet row, from ``binaryFile`` rows (path, content).
+
+    A workbook without readable rows to give has one row that names its ``problem``.
+    """
     schema = pa.schema([pa.field("file", pa.string()), pa.field("sheet", pa.string()),
                         pa.field("row", pa.int64()), pa.field("data_row", pa.int64()),
-                        pa.field("cells", pa.map_(pa.string(), pa.string()))])
+                        pa.field("cells", pa.map_(pa.string(), pa.string())), pa.field("problem", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for rec in batch.to_pylist():
-                name, rows = _sheet_rows(rec["content"], sheet, skip_first_row, terminate_if_empty_row)
+                try:
+                    name, rows = _sheet_rows(rec["content"], sheet, skip_first_row, terminate_if_empty_row)
+                    problem = f"no sheet {sheet}" if name is None else None
+                except EmptyRow:
+                    raise
+                except Exception as error:  # a damaged file can fail in any part of its archive, XML or references
+                    problem = f"unreadable workbook: {error}"
+                if problem:
+                    out.append({"file": rec["path"], "problem": problem})
+                    continue
                 out.extend({"file": rec["path"], "sheet": name, "row": n, "data_row": i,
                             "cells": list(cells.items())} for n, i, cells in rows)
             yield pa.RecordBatch.from_pylist(out, schema=schema)
@@ -114,19 +131,27 @@ def workbook_cells(files: DataFrame, sheet, skip_first_row: bool = False,
 def read_excel(spark: SparkSession, path: str, sheet, columns: Mapping[str, tuple[str, str]],
                file_pattern: str = "*.xlsx", skip_first_row: bool = False, terminate_if_empty_row: bool = False,
                rows_limit: int | None = None, on_error: str = "route") -> tuple[DataFrame, DataFrame | None]:
-    """Read one sheet (name or 0-based index) from every workbook under ``path``.
+    """Read one sheet (name or 0-based index) from every workbook under ``path``; see ``read_workbooks``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_pattern)
+             .option("recursiveFileLookup", "true").load(path))
+    return read_workbooks(files, sheet, columns, skip_first_row, terminate_if_empty_row, rows_limit, on_error)
+
+
+def read_workbooks(files: DataFrame, sheet, columns: Mapping[str, tuple[str, str]], skip_first_row: bool = False,
+                   terminate_if_empty_row: bool = False, rows_limit: int | None = None,
+                   on_error: str = "route") -> tuple[DataFrame, DataFrame | None]:
+    """Read one sheet (name or 0-based index) from workbooks given as rows of ``path`` and ``content``.
 
     ``columns`` maps column letters to ``(output name, type)``; ``file`` and
     ``sheet`` are added.  ``rows_limit`` keeps the first data rows of each
-    file.  A row whose non-empty cell does not convert gets ``_error`` code
-    31 and is skipped, fails the run or is returned as a reject
-    (``on_error``).  Returns ``(rows, rejects or None)``.
+    file.  A row whose non-empty cell does not convert, and a workbook that is
+    damaged or lacks the sheet, gets ``_error`` code 31 and is skipped, fails
+    the run or is returned as a reject (``on_error``).  Returns
+    ``(rows, rejects or None)``.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_pattern)
-             .option("recursiveFileLookup", "true").load(path))
     cells = workbook_cells(files, sheet, skip_first_row, terminate_if_empty_row)
     if rows_limit is not None:
-        cells = cells.where(F.col("data_row") <= F.lit(int(rows_limit)))
+        cells = cells.where((F.col("data_row") <= F.lit(int(rows_limit))) | F.col("problem").isNotNull())
     values, bad = [], F.lit(False)
     for letter, (name, dtype) in columns.items():
         text = F.col("cells")[letter]
@@ -134,7 +159,8 @@ def read_excel(spark: SparkSession, path: str, sheet, columns: Mapping[str, tupl
         values.append(typed.alias(name))
         if dtype != "string":
             bad = bad | F.coalesce((text != "") & typed.isNull(), F.lit(False))
-    err = F.when(bad, error_struct(PARSE_ERROR, F.concat(F.lit("bad cell in row "), F.col("row").cast("string")),
-                                   "read_excel"))
+    bad_cell = F.concat(F.lit("bad cell in row "), F.col("row").cast("string"))
+    err = F.when(bad | F.col("problem").isNotNull(),
+                 error_struct(PARSE_ERROR, F.coalesce("problem", bad_cell), "read_excel"))
     typed_rows = cells.select("file", "sheet", *values, err.alias(ERROR_COL))
     return apply_error_policy(typed_rows, on_error)
