@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import fingerprints, language, mixing, near_duplicates, packing, passages, quality, secrets, toxicity, vector_search
+from sluice.llm import (
+    fingerprints, language, mixing, near_duplicates, packing, page_text, passages, quality, resampling, secrets, toxicity, vector_search)
 from sluice.session import load_table
 
 
@@ -101,3 +102,14 @@ def word_vocabulary(folder: str | None = None) -> str:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of 4096 tokens."""
     return packing.pack(load_table(spark, folder, "documents"), word_vocabulary()).drop("ids")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = page_text.add_main_text(load_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter drawn by it."""
+    return resampling.draw(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
