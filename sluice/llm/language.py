@@ -101,16 +101,18 @@ def has_letter(strings: pa.Array) -> np.ndarray:
     return found
 
 
-def fit(sample: pa.Table, landmarks_per_language: int = 48, most_grams: int = 4096, ridge: float = 1e-2) -> LanguageModel | None:
+def fit(sample: pa.Table, landmarks_per_language: int = 48, most_landmarks: int = 2048, most_grams: int = 4096, ridge: float = 1e-2) -> LanguageModel | None:
     """Fit on a table of ``text`` and ``label``; None if it is empty.
 
-    The first texts of each language are the landmarks.  The kernel counts the
+    The first texts of each language are the landmarks, at least one for each
+    and otherwise ``most_landmarks`` together.  The kernel counts the
     ``most_grams`` n-grams that the most landmarks contain.
     """
     texts, labels = sample["text"].combine_chunks(), np.array(sample["label"].to_pylist(), object)
     if not len(labels):
         return None
     languages = sorted(set(labels))
+    landmarks_per_language = max(1, min(landmarks_per_language, most_landmarks // len(languages)))
     chosen = np.sort(np.concatenate([np.flatnonzero(labels == x)[:landmarks_per_language] for x in languages]))
     held = np.zeros(sum(64 ** n for n in range(1, ORDERS + 1)) + 1, np.int32)
     marks = texts.take(pa.array(chosen))

@@ -2,9 +2,11 @@
 
 Sizes are added up per source and turned into repetition rates; every document
 is then repeated by the whole part of its source's rate, and once more with the
-fraction as probability, drawn by a hash so that reruns agree.  Only one row a
-source is ever gathered; documents are not shuffled, whatever the size of the
-largest source.
+fraction as probability, drawn by a seeded hash so that reruns agree.  A source
+of few or very unequal documents can miss its target by chance, so each source
+uses the one of several seeds whose draws come nearest.  Only one row a source
+is ever gathered; documents are not shuffled, whatever the size of the largest
+source.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import checkpoint_root
+from sluice.session import checkpoint_root, scratch_path
 
 # Up to so many sources their rates are broadcast; beyond, the join decides from its inputs' sizes.
 BROADCAST_SOURCES = 50_000
@@ -50,31 +52,48 @@ def mixing_rates(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most: f
             .select("source", "source_size", "target", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate")))
 
 
+def nearest_seeds(sized: DataFrame, rates: DataFrame, seeds: int) -> DataFrame:
+    """``rates`` with the ``seed`` whose draws bring each source nearest to its target."""
+    taken = [F.sum(F.col("size") * copies(F.lit(seed))).alias(f"taken_{seed}") for seed in range(seeds)]
+    totals = sized.join(rates, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source").agg(*taken)
+    missed = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{seed}") - F.col("target")).alias("by"), F.lit(seed).alias("seed")) for seed in range(seeds)]))
+    totals = totals.withColumnRenamed("_source", "_found")
+    return rates.join(totals, F.col("_source").eqNullSafe(F.col("_found")), "left").withColumn("seed", F.coalesce(missed["seed"], F.lit(0))).select(*rates.columns, "seed")
+
+
+def copies(seed: Column) -> Column:
+    """The whole part of ``rate``, and one more with its fraction as probability, by a hash of ``seed`` and ``_draw``."""
+    draw = F.pmod(F.xxhash64(seed, F.col("_draw")), F.lit(1 << 53)) / float(1 << 53)
+    return F.when(F.col("size") > 0, (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")).otherwise(0)
+
+
 def plan_mix(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, source: str = "source",
-             text: str = "text", key: str = "doc_id", seed: int = 0) -> DataFrame:
+             text: str = "text", key: str = "doc_id", seeds: int = 64) -> DataFrame:
     """Append ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
     Documents without a source form a source of their own; documents without
     words are never repeated.  Rows that agree in ``key`` and text share one
-    draw.  Input columns named like the new ones are replaced.
+    draw; ``seeds`` draws are tried for each source.  Input columns named like the new ones are replaced.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     new = ["size", "source_size", "target", "rate", "copies"]
     documents = documents.drop(*[c for c in documents.columns if c.lower() in new])
-    sizes = (documents.groupBy(F.col(source).alias("source")).agg(F.sum(word_count(F.col(text))).alias("source_size")))
+    size, draw = word_count(F.col(text)).alias("size"), F.xxhash64(F.col(key), F.col(text)).alias("_draw")
+    path = scratch_path(spark, "sizes")
+    documents.select(F.col(source).alias("source"), size, draw).write.parquet(path)
+    sized = spark.read.parquet(path)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = mixing_rates(sizes, weights, most).checkpoint().withColumnRenamed("source", "_source")
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 53)) / float(1 << 53)
-    return (documents.withColumn("size", word_count(F.col(text)))
-            .join(rates, F.col(source).eqNullSafe(F.col("_source")), "left").drop("_source")
-            .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
-            .withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(0)))
+    few = rates.count() <= BROADCAST_SOURCES
+    rates = nearest_seeds(sized, F.broadcast(rates) if few else rates, seeds).checkpoint()
+    return (documents.select("*", size, draw)
+            .join(F.broadcast(rates) if few else rates, F.col(source).eqNullSafe(F.col("_source")), "left")
+            .withColumn("copies", copies(F.col("seed"))).drop("_source", "_draw", "seed"))
 
 
-def mix(documents: DataFrame, **options) -> DataFrame:
+def mix(documents: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", **options) -> DataFrame:
     """The mixture itself: each document as often as ``plan_mix`` says, with its own columns."""
-    planned = plan_mix(documents, **options).where("copies > 0")
-    kept = [F.col(f"`{c}`") for c in documents.columns if c in planned.columns]
-    return planned.select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    rows = documents.select(F.struct("*").alias("_own"), F.col(source).alias("source"), F.col(text).alias("text"), F.col(key).alias("doc_id"))
+    planned = plan_mix(rows, **options).where("copies > 0")
+    return planned.select("_own", F.explode(F.sequence(F.lit(1), "copies"))).select("_own.*")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from sluice.llm.text_arrays import LOWER, SPACE, _BYTE, _range_hashes, slices, text_bytes
+from sluice.llm.text_arrays import LOWER, SPACE, _BYTE, _range_hashes, release_memory, slices, text_bytes
 
 # Words whose ids a task remembers; it starts anew when they are more.
 REMEMBERED = 400_000
@@ -141,6 +141,8 @@ class Cutter:
                      pa.array(total[rows]), pa.array((part << 40) + row + np.arange(len(rows)))],
                     names=[*self.kept, *PIECE.names, "doc_tokens", "_deal"])
                 row += len(rows)
+        del tokens
+        release_memory()
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ runs of bytes other than space and ``\\t\\n\\v\\f\\r``.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql.types import DataType, StructType
 
 # Bytes of text handled at once; temporaries take some 60 times as much.
 SLICE_BYTES = 1 << 20
+# Texts handled at once, for work that takes a fixed amount of memory for each.
+SLICE_ROWS = 1024
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -109,16 +112,28 @@ class Words:
 
 
 def slices(strings: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Zero-copy slices of at most ``most`` bytes, or of one longer text, with their first row."""
+    """Zero-copy slices of at most ``most`` bytes and ``SLICE_ROWS`` texts, or of one longer text, with their first row."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(strings), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(strings):
         done = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, done + most, side="right")))
+        end = min(start + SLICE_ROWS, max(start + 1, int(np.searchsorted(sizes, done + most, side="right"))))
         yield start, strings.slice(start, end - start)
         start = end
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Workers serve one task after another; what each leaves in the allocators'
+    reserves would add up over the stages of a long job.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_column(compute: Callable[[pa.Array], pa.Array], kind: DataType):
     """A column function that calls ``compute`` on slices of a string column.
 
@@ -130,6 +145,8 @@ def text_column(compute: Callable[[pa.Array], pa.Array], kind: DataType):
         for batch in batches:
             parts = [compute(part) for _, part in slices(batch)]
             yield pa.concat_arrays(parts) if parts else compute(batch)
+            del batch, parts
+        release_memory()
 
     over.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(over, kind)
