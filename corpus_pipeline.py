@@ -32,9 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts."""
-    found = secrets.find_secrets(docs, redact=True)
+    found = secrets.find_secrets(docs.select(F.struct("*").alias("_own"), "text"), redact=True)
     new = {"text": F.col("redacted"), "n_chars": F.char_length("redacted").cast("long")}
-    return found.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    return found.select(*[new.get(c, F.col(f"_own.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
