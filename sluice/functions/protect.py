@@ -141,6 +141,28 @@ def decrypt(c: Column, dtype: str, key: Column, mode: str = "GCM") -> Column:
     return from_bytes(F.try_aes_decrypt(c, key, F.lit(mode), F.lit("DEFAULT")), dtype)
 
 
+def _check_cbc(key: bytes, vector: bytes) -> None:
+    if len(key) not in (16, 24, 32) or len(vector) != 16:
+        raise ValueError("AES-CBC takes a key of 16, 24 or 32 bytes and a vector of 16")
+
+
+def encrypt_with_vector(c: Column, dtype: str, key: bytes, vector: bytes) -> Column:
+    """AES-CBC ciphertext under a vector that the caller keeps; it isn't stored with the value.
+
+    Equal values give equal ciphertexts, so encrypted columns can be joined,
+    and whoever sees them learns which values are equal.
+    """
+    _check_cbc(key, vector)
+    sealed = F.aes_encrypt(to_bytes(c, dtype), key_literal(key), F.lit("CBC"), F.lit("PKCS"), key_literal(vector))
+    return F.substring(sealed, len(vector) + 1, 1 << 30)
+
+
+def decrypt_with_vector(c: Column, dtype: str, key: bytes, vector: bytes) -> Column:
+    """Plain value of ``encrypt_with_vector`` output; NULL where it doesn't decrypt."""
+    _check_cbc(key, vector)
+    return from_bytes(F.try_aes_decrypt(F.concat(key_literal(vector), c), key_literal(key), F.lit("CBC"), F.lit("PKCS")), dtype)
+
+
 # --------------------------------------------------------------- compression
 def _gzip(b):
     return gzip.compress(bytes(b))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions import protect
 from sluice.operators import aggregate as agg
-from sluice.operators import joins, quality, reshape
+from sluice.operators import features, joins, quality, reshape
 from sluice.plans.sales import lookup
-from sluice.session import load_table
+from sluice.session import load_table, scratch_path
 
 # Made-up demonstration key (bytes 00..0f); real jobs read keys from a secret store.
 DEMO_KEY = bytes(range(16))
@@ -315,3 +315,60 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY account_id, attr_name ORDER
            FROM r GROUP BY account_id)
 SELECT a.ACCOUNT_ID, a.NAME, p.city, p.tier, p.language FROM db_accounts a LEFT JOIN p ON a.ACCOUNT_ID = p.account_id
 """
+
+
+def account_360_snapshot(spark: SparkSession, folder: str, run_time_ms: int = 1751241600000, base: str | None = None) -> DataFrame:
+    """Segment, purchases and activity of every account in one row, published as the newest snapshot.
+
+    Purchases and cells are reduced to one row an account before the join.
+    Cells of an account may lie under several salted row keys.
+    """
+    from sluice.sinks.files import write_snapshot
+    from sluice.sinks.keyed import cells_to_rows
+    from sluice.sources.files import read_latest_snapshot
+
+    labels = load_table(spark, folder, "lookup_codes").where("lookup_name = 'segment'").select(
+        F.col("code").alias("SEGMENT"), F.when(F.col("label") != "", F.col("label")).alias("segment_label"))
+    bought = (load_table(spark, folder, "purchases").where("account_id is not null").groupBy(F.col("account_id").alias("ACCOUNT_ID"))
+              .agg(F.count_distinct("order_ref").alias("n_orders"), F.timestamp_millis(F.max("ts")).alias("last_purchase")))
+    account = F.regexp_extract("row_key", r"(?s)\A.*\|(0|-?[1-9][0-9]*)\z", 1)
+    cells = load_table(spark, folder, "store_cells").where("family = 'm'").withColumn("row_key", account).where("row_key != ''")
+    active, _wrong = cells_to_rows(cells, "m", {"clicks": "bigint", "spend": "double"}, "cell_value", "cell_ts")
+    wide = (load_table(spark, folder, "db_accounts").select("ACCOUNT_ID", "SEGMENT").join(labels, "SEGMENT", "left").join(bought, "ACCOUNT_ID", "left")
+            .join(active.select(F.col("row_key").try_cast("bigint").alias("ACCOUNT_ID"), "clicks", "spend"), "ACCOUNT_ID", "left"))
+    target = base or scratch_path(spark, "account_360")
+    write_snapshot(wide.select("ACCOUNT_ID", F.col("segment_label").alias("segment"), F.coalesce("n_orders", F.lit(0)).cast("long").alias("n_orders"),
+                               "last_purchase", "clicks", "spend"), target, run_time_ms)
+    return read_latest_snapshot(spark, target).drop("snapshot_time")
+
+
+PARTNER_KEY, PARTNER_VECTOR = bytes(range(16)), bytes(range(16, 32))
+
+
+def pseudonymous_purchase_totals(spark: SparkSession, folder: str, key: bytes = PARTNER_KEY, vector: bytes = PARTNER_VECTOR) -> DataFrame:
+    """Purchase lines and quantity by account, the account id encrypted so that equal ids stay equal.
+
+    The default key and vector are for trying the job out; give your own.
+    """
+    totals = (load_table(spark, folder, "purchases").where("account_id is not null").groupBy(F.col("account_id").alias("ACCOUNT_ID"))
+              .agg(F.count("*").alias("n_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity")))
+    known = load_table(spark, folder, "db_accounts").select("ACCOUNT_ID", F.col("COUNTRY_CODE").alias("country_code"))
+    return totals.join(known, "ACCOUNT_ID").select(
+        protect.encrypt_with_vector(F.col("ACCOUNT_ID"), "bigint", key, vector).alias("account_enc"), "country_code", "n_lines", "quantity")
+
+
+def feature_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of order lines for predicting the discount, with their categories and the values outside them."""
+    lines = load_table(spark, folder, "lineitem")
+    chosen = features.feature_columns(lines, "l_discount", include=["l_quantity", "l_extendedprice", "l_tax", "l_linenumber"])
+    return features.category_counts(lines, chosen, {"l_quantity": 51, "l_linenumber": 7})
+
+
+FEATURE_CATEGORY_COUNTS_SQL = """
+WITH f(feature, position, n_categories) AS (VALUES ('l_quantity', 0, 51), ('l_extendedprice', 1, NULL), ('l_tax', 2, NULL), ('l_linenumber', 3, 7)),
+v AS (SELECT unnest(['l_quantity', 'l_extendedprice', 'l_tax', 'l_linenumber']) AS feature,
+             unnest([l_quantity::DOUBLE, l_extendedprice::DOUBLE, l_tax::DOUBLE, l_linenumber::DOUBLE]) AS x FROM lineitem)
+SELECT feature, position, n_categories, count(x) AS n_values,
+       CASE WHEN n_categories IS NOT NULL THEN count(x) FILTER (NOT (x >= 0 AND x < n_categories AND x = floor(x))) END AS n_outside
+FROM f LEFT JOIN v USING (feature) GROUP BY feature, position, n_categories
+"""
