@@ -5,7 +5,7 @@ opened in an Arrow-batched task with the standard library (``zipfile`` and
 ``ElementTree``): one sheet, picked by name or index, becomes rows of cell
 text keyed by column letter.  Picking, renaming and typing columns, row
 limits and error routing are Spark expressions on those rows.  A missing
-cell is NULL; formula cells are skipped (NULL).  A workbook that can't be read
+cell is NULL; formula and error cells are skipped (NULL).  A workbook that can't be read
 or lacks the sheet is one rejected row.
 """
 
@@ -27,7 +27,8 @@ _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 CELL_ROWS = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("sheet", T.StringType()),
     T.StructField("row", T.LongType()), T.StructField("data_row", T.LongType()),
-    T.StructField("cells", T.MapType(T.StringType(), T.StringType())), T.StructField("problem", T.StringType()),
+    T.StructField("cells", T.MapType(T.StringType(), T.StringType())), T.StructField("texts", T.ArrayType(T.StringType())),
+    T.StructField("problem", T.StringType()),
 ])
 
 
@@ -36,7 +37,7 @@ class EmptyRow(ValueError):
 
 
 def _sheet_rows(content: bytes, sheet, skip_first_row: bool, terminate_if_empty_row: bool):
-    """``(sheet name, [(row number, data row index, {letter: text})])`` of one workbook."""
+    """``(sheet name, [(row number, data row index, {letter: text}, letters of text cells)])`` of one workbook."""
     import io
     import re
     import xml.etree.ElementTree as ET
@@ -69,20 +70,22 @@ def _sheet_rows(content: bytes, sheet, skip_first_row: bool, terminate_if_empty_
         if terminate_if_empty_row and last is not None and number > last + 1:
             raise EmptyRow(f"empty row before row {number} in sheet {name}")
         last = number
-        cells = {}
+        cells, texts = {}, []
         for c in row.iter(f"{_NS}c"):
             letter = re.match(r"[A-Z]+", c.get("r")).group(0)
-            if c.find(f"{_NS}f") is not None:
-                continue
             kind = c.get("t")
+            if kind == "e" or c.find(f"{_NS}f") is not None:
+                continue
             if kind == "inlineStr":
                 cells[letter] = "".join(t.text or "" for t in c.iter(f"{_NS}t"))
+                texts.append(letter)
                 continue
             v = c.find(f"{_NS}v")
             if v is None or v.text is None:
                 continue
             if kind == "s":
                 cells[letter] = shared[int(v.text)]
+                texts.append(letter)
             elif kind == "b":
                 cells[letter] = "true" if v.text == "1" else "false"
             else:
@@ -93,7 +96,7 @@ def _sheet_rows(content: bytes, sheet, skip_first_row: bool, terminate_if_empty_
         if terminate_if_empty_row and not cells:
             raise EmptyRow(f"empty row {number} in sheet {name}")
         index += 1
-        rows.append((number, index, cells))
+        rows.append((number, index, cells, texts))
     return name, rows
 
 
@@ -101,11 +104,14 @@ def workbook_cells(files: DataFrame, sheet, skip_first_row: bool = False,
                    terminate_if_empty_row: bool = False) -> DataFrame:
     """Rows of cell text, one per sheet row, from ``binaryFile`` rows (path, content).
 
+    ``texts`` lists the letters of the cells that hold text rather than a number.
+
     A workbook without readable rows to give has one row that names its ``problem``.
     """
     schema = pa.schema([pa.field("file", pa.string()), pa.field("sheet", pa.string()),
                         pa.field("row", pa.int64()), pa.field("data_row", pa.int64()),
-                        pa.field("cells", pa.map_(pa.string(), pa.string())), pa.field("problem", pa.string())])
+                        pa.field("cells", pa.map_(pa.string(), pa.string())), pa.field("texts", pa.list_(pa.string())),
+                        pa.field("problem", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +128,7 @@ def workbook_cells(files: DataFrame, sheet, skip_first_row: bool = False,
                     out.append({"file": rec["path"], "problem": problem})
                     continue
                 out.extend({"file": rec["path"], "sheet": name, "row": n, "data_row": i,
-                            "cells": list(cells.items())} for n, i, cells in rows)
+                            "cells": list(cells.items()), "texts": texts} for n, i, cells, texts in rows)
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return files.select("path", "content").mapInArrow(run, CELL_ROWS)
