@@ -238,5 +238,5 @@ def remove_repeats(documents: DataFrame, size: int = 35, text: str = "text", key
     listed = both(finder.windows, ArrayType(WINDOWS))
     windows = (_beside(rows.select("_row", F.col(text).alias("_text")), shared, "inner")
                .select("_row", F.explode(listed("_text", "found")).alias("w")).select("_row", "w.*"))
-    starts = _repeated(windows, "window").groupBy("_row").agg(F.collect_set("start").alias("found"))
-    return add_fields(_beside(rows, starts, "left"), both(finder.remove, RESULT)(F.col(text), F.col("found")), RESULT).drop("_row", "found")
+    starts = _repeated(windows, "window").groupBy("_row").agg(F.collect_set("start").alias("_starts"))
+    return add_fields(_beside(rows, starts, "left"), both(finder.remove, RESULT)(F.col(text), F.col("_starts")), RESULT).drop("_row", "_starts")

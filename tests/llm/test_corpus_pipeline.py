@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sluice.llm import mixing
+from sluice.llm import mixing, passages
 from sluice.llm.samples import labelled_texts
 
 # Made up: the shape of a password assignment.
@@ -67,3 +67,10 @@ def test_every_label_is_sampled(spark):
     assert len(set(found["label"].to_pylist())) == 300
     with pytest.raises(ValueError, match="different labels"):
         labelled_texts(documents, documents, per_class=10, most_rows=1000)
+
+
+def test_own_columns_survive_the_removal_of_passages(spark):
+    line = " ".join(f"w{i}" for i in range(40))
+    documents = spark.createDataFrame([(1, f"a {line}", "mine"), (2, f"{line} b", "mine"), (3, None, None)], "doc_id int, text string, found string")
+    rows = passages.remove_repeats(documents).orderBy("doc_id").collect()
+    assert [(r.found, r.n_removed, r.kept) for r in rows] == [("mine", 40, "a"), ("mine", 40, "b"), (None, 0, "")]
