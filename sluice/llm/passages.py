@@ -206,7 +206,7 @@ def _repeated(rows: DataFrame, value: str) -> DataFrame:
 def _beside(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Bring lists of findings back to their documents."""
     found = saved(found, "findings")
-    total = found.agg(F.coalesce(F.sum(F.size("found") + 2), F.lit(0))).first()[0]
+    total = found.agg(F.coalesce(F.sum(F.size("_found") + 2), F.lit(0))).first()[0]
     return documents.join(F.broadcast(found) if total <= BROADCAST_VALUES else found, "_row", how)
 
 
@@ -225,7 +225,7 @@ def remove_repeats(documents: DataFrame, size: int = 35, text: str = "text", key
     finder = PassageFinder(size, shards, vocabulary)
     anchors = text_column(finder.anchors, ArrayType(LongType()))
     seen = rows.select("_row", F.explode(anchors(F.col(text))).alias("anchor"))
-    shared = _repeated(seen, "anchor").groupBy("_row").agg(F.collect_set("anchor").alias("found"))
+    shared = _repeated(seen, "anchor").groupBy("_row").agg(F.collect_set("anchor").alias("_found"))
 
     def both(step, kind):
         def over(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -237,6 +237,6 @@ def remove_repeats(documents: DataFrame, size: int = 35, text: str = "text", key
 
     listed = both(finder.windows, ArrayType(WINDOWS))
     windows = (_beside(rows.select("_row", F.col(text).alias("_text")), shared, "inner")
-               .select("_row", F.explode(listed("_text", "found")).alias("w")).select("_row", "w.*"))
-    starts = _repeated(windows, "window").groupBy("_row").agg(F.collect_set("start").alias("_starts"))
-    return add_fields(_beside(rows, starts, "left"), both(finder.remove, RESULT)(F.col(text), F.col("_starts")), RESULT).drop("_row", "_starts")
+               .select("_row", F.explode(listed("_text", "_found")).alias("w")).select("_row", "w.*"))
+    starts = _repeated(windows, "window").groupBy("_row").agg(F.collect_set("start").alias("_found"))
+    return add_fields(_beside(rows, starts, "left"), both(finder.remove, RESULT)(F.col(text), F.col("_found")), RESULT).drop("_row", "_found")
