@@ -3,13 +3,17 @@ byte offsets, hour-stamped file selection and incremental listings."""
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from sluice import fs
+from sluice.session import scratch_path
 from sluice.sinks.files import FORMATS, PARTITION_COL, SNAPSHOT_COL, published_snapshots
 
 
@@ -61,20 +65,59 @@ def read_latest_snapshot(spark: SparkSession, base: str, fmt: str = "parquet") -
     return df.withColumn("snapshot_time", F.timestamp_millis(F.lit(latest)))
 
 
-@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("offset", T.LongType()), T.StructField("body", T.StringType())])))
-def _lines_with_offsets(texts: pd.Series) -> pd.Series:
-    """Split whole file texts into lines with the byte offset of each line start."""
-    def split(text):
-        if text is None:
-            return []
-        out, pos = [], 0
-        for line in text.split("\n"):
-            out.append({"offset": pos, "body": line[:-1] if line.endswith("\r") else line})
-            pos += len(line.encode("utf-8")) + 1
-        if out and out[-1]["body"] == "" and text.endswith("\n"):
-            out.pop()
-        return out
-    return texts.map(split)
+# What ``text_lines`` reads of every line: its file, the byte range of the file that a task read it from, and its length.
+_PLACE = {"path": "file_path", "block": "file_block_start", "file_size": "file_size"}
+
+# Files that Spark unpacks while reading; their size says nothing about the bytes of their lines.
+COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, root: str, recursive: bool = True) -> DataFrame:
+    """Lines of all text files under ``root`` as ``number_lines`` takes them, from a batch or a stream reader.
+
+    Only a line feed ends a line.  Large files are read in byte ranges, by several tasks.
+    """
+    files = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower()).load(root)
+    return files.select("value", F.octet_length("value").cast("long").alias("bytes"),
+                        *[F.col(f"_metadata.{field}").alias(name) for name, field in _PLACE.items()])
+
+
+def _bytes_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the bytes, line feeds included, of all lines that the same task read before a line."""
+    total = 0
+    for batch in batches:
+        ends = total + np.cumsum(batch["bytes"].to_numpy() + 1)
+        yield batch.append_column("before", pa.array(np.concatenate([[total], ends])[:-1].astype(np.int64)))
+        total = int(ends[-1]) if len(ends) else total
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path``, ``offset`` (byte offset of the line start) and ``body`` of lines from ``text_lines``.
+
+    A task only knows how far a line is from the start of its own byte range.
+    The lines are therefore written once, to a folder of this run; the sizes of
+    all ranges, one row each, then tell where in its file every range starts.
+    ``body`` has neither the line feed nor a carriage return before it.  A byte
+    order mark is no part of the first line, but counts for the offsets of the
+    others.
+    """
+    spark = lines.sparkSession
+    staged, starts = scratch_path(spark, "lines"), scratch_path(spark, "line_ranges")
+    schema = T.StructType([*lines.schema.fields, T.StructField("before", T.LongType())])
+    lines.mapInArrow(_bytes_before, schema).write.parquet(staged)
+    read = spark.read.schema(schema).parquet(staged)
+
+    ranges = read.groupBy("path", "file_size", "block").agg(F.min("before").alias("first"), F.max(F.col("before") + F.col("bytes") + 1).alias("end"))
+    size = F.col("end") - F.col("first")
+    file = Window.partitionBy("path")
+    unread = F.col("file_size") - F.sum(size).over(file)  # the mark's three bytes, less one if no line feed ends the file
+    mark = F.when(unread.isin(2, 3) & ~F.col("path").rlike(COMPRESSED), 3).otherwise(0)
+    earlier = F.coalesce(F.sum(size).over(file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges.select("path", "block", (earlier - F.col("first")).alias("shift"), mark.alias("mark")).write.parquet(starts)
+
+    offset = F.col("before") + F.col("shift")
+    return (read.join(spark.read.parquet(starts), ["path", "block"])
+            .select("path", F.when(offset > 0, offset + F.col("mark")).otherwise(offset).alias("offset"), F.regexp_replace("value", r"\r\z", "").alias("body")))
 
 
 def read_text(spark: SparkSession, root: str, path_regex: str = ".*", recursive: bool = True,
@@ -83,18 +126,15 @@ def read_text(spark: SparkSession, root: str, path_regex: str = ".*", recursive:
     (without its terminator) and the file ``path``.
 
     ``path_regex`` must match the whole path and is applied to the file
-    listing before any content is read.  Each file is read by one task, which
-    also numbers its lines, so offsets are exact.  With ``ignore_missing`` a
-    missing root gives an empty result.
+    listing before any content is read.  One file may be read by many tasks;
+    the files are read when this is called (see ``number_lines``).  With
+    ``ignore_missing`` a missing root gives an empty result.
     """
-    schema = "offset bigint, body string, path string"
-    if ignore_missing and not fs.exists(spark, root):
-        return spark.createDataFrame([], schema)
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=recursive).select(F.col("value").alias("_text"), F.col("_metadata.file_path").alias("path"))
-    files = files.where(F.col("path").rlike(rf"\A(?:{path_regex})\z"))
-    lines = files.select("path", F.inline(_lines_with_offsets(F.col("_text"))))
     cols = ["offset", "body"] + (["path"] if with_path else [])
-    return lines.select(*cols)
+    if ignore_missing and not fs.exists(spark, root):
+        return spark.createDataFrame([], "offset bigint, body string, path string").select(*cols)
+    lines = text_lines(spark.read, root, recursive).where(F.col("path").rlike(rf"\A(?:{path_regex})\z"))
+    return number_lines(lines).select(*cols)
 
 
 HOUR_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})"
