@@ -162,6 +162,34 @@ def test_vector_search_matches_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_vector_search_over_several_blocks_with_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 70)
+    rng = np.random.default_rng(4)
+    vectors = [rng.integers(-3, 4, size=rng.choice([5, 5, 3])).astype(float).tolist() for _ in range(300)] + [[], [900.0, -7.0], [1.0, 2.0], [1.0, 2.0]]
+    ids = [*range(280), *range(20), 300, 301, 320, 320]
+    found = vector_search.search(spark.createDataFrame(list(zip(ids, vectors)), "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=7, scale=1.0).collect()
+    x = np.array([np.pad(v, (0, 5 - len(v))) for v in vectors]).astype(int)
+    expected = []
+    for own in (i for i, one in enumerate(ids) if one % 20 == 0):
+        ranked = sorted((-(x[i] @ x[own]), ids[i]) for i in range(len(ids)) if i != own)[:7]
+        expected += [(ids[own], place + 1, one, -score) for place, (score, one) in enumerate(ranked)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_added_bitmaps_are_sums_and_the_largest_rows_come_from_the_top():
+    rng = np.random.default_rng(8)
+    x, weights = rng.integers(-40, 60, (500, 9)), rng.integers(-9, 9, 9)
+    maps = rng.integers(0, 2 ** 63, (3, 4, 2)).astype(np.uint64)
+    total = vector_search.added({0: [maps[0]], 1: [maps[1]], 3: [maps[2]]}, 2)
+    bits = lambda words: np.unpackbits(words.view(np.uint8), axis=-1, bitorder="little").astype(int)
+    summed = (bits(total) << np.arange(len(total))[:, None]).sum(0)
+    assert (summed == (bits(maps).sum(1) * [[1], [2], [8]]).sum(0)).all()
+    for k in (1, 17, 128, 200):
+        assert sorted(vector_search.largest(total, 120, k)) == sorted(np.lexsort((np.arange(120), -summed[:120]))[:k])
+    near, score = vector_search.Block.of(np.arange(500), x).best(weights, 30)
+    assert sorted(score) == sorted(x @ weights)[-30:] and (x[near] @ weights == score).all()
+
+
 def test_fingerprints_and_next_document(spark, texts):
     marked = fingerprints.add_fingerprint(make_documents(spark, texts), "text", "mark").select("doc_id", "text", "mark")
     paired = {r.doc_id: r for r in fingerprints.with_next(marked, "doc_id", ["text"]).collect()}
