@@ -1,11 +1,10 @@
 """Keyed tables on plain files: upserts, key-value tables and wide-column cells.
 
-A keyed table is a sequence of published versions (``snapshot=<n>``
-folders).  An upsert reads the current version, replaces the rows whose key
-appears in the batch (whole-row replacement, NULL fields included), and
-publishes the result as the next version, so readers never see a half-written
-table and a failed run leaves the previous version current.  On a catalog
-with row-level updates the same merge is a ``MERGE INTO``.
+A keyed table lies in hash buckets (see ``sinks.buckets``).  An upsert replaces
+the rows whose key appears in the batch (whole-row replacement, NULL fields
+included) and stores only the buckets it touches, so readers never see a
+half-written table and a failed run leaves the previous version current.  On a
+catalog with row-level updates the same merge is a ``MERGE INTO``.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.errors import ERROR_COL, error_struct, split
 from sluice.operators.reshape import bytes_error, from_bytes, to_bytes
-from sluice.sinks.files import published_snapshots, write_snapshot
+from sluice.sinks.buckets import BucketedTable
 from sluice.sinks.documents import latest_per_key
 
 
@@ -41,18 +40,18 @@ def merge_latest(base: DataFrame, changes: DataFrame, keys: Sequence[str], order
 
 def upsert(spark: SparkSession, base: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str],
            table_path: str, columns: Sequence[str]) -> DataFrame:
-    """Merge ``changes`` into the table by key and publish the result as the next version.
+    """Merge ``changes`` into the table by key; returns the table as it is now.
 
-    ``base`` is what a table without any version yet starts from.  Returns the
-    published version read back.
+    ``base`` is what a table that was never written starts from.  Later writes
+    store only the buckets that their keys fall in.
     """
     good, _rejects = reject_null_keys(changes, keys)
-    versions = published_snapshots(spark, table_path)
-    current = spark.read.parquet(f"{table_path}/snapshot={versions[-1]}") if versions else base
-    merged = merge_latest(current, good, keys, order_by, columns)
-    version = (versions[-1] + 1) if versions else 1
-    write_snapshot(merged, table_path, version)
-    return spark.read.parquet(f"{table_path}/snapshot={version}")
+    table = BucketedTable(spark, table_path, keys, base.select(*columns).schema)
+    if table.versions():
+        table.replace(latest_per_key(good, list(keys), order_by))
+    else:
+        table.replace(merge_latest(base, good, keys, order_by, columns))
+    return table.read()
 
 
 def key_value_rows(df: DataFrame, key_col: str, value_col: str, order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
