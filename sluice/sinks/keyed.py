@@ -39,14 +39,15 @@ def merge_latest(base: DataFrame, changes: DataFrame, keys: Sequence[str], order
 
 
 def upsert(spark: SparkSession, base: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-           table_path: str, columns: Sequence[str]) -> DataFrame:
+           table_path: str, columns: Sequence[str], buckets: int = 32) -> DataFrame:
     """Merge ``changes`` into the table by key; returns the table as it is now.
 
     ``base`` is what a table that was never written starts from.  Later writes
-    store only the buckets that their keys fall in.
+    store only the buckets that their keys fall in.  ``buckets`` is fixed by the
+    first write; choose more for large tables (see ``BucketedTable``).
     """
     good, _rejects = reject_null_keys(changes, keys)
-    table = BucketedTable(spark, table_path, keys, base.select(*columns).schema)
+    table = BucketedTable(spark, table_path, keys, base.select(*columns).schema, buckets)
     if table.versions():
         table.replace(latest_per_key(good, list(keys), order_by))
     else:
