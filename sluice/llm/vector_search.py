@@ -170,7 +170,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id
     turn = F.col("block").bitwiseAND(2 ** 33 - 1) * (size.last_task + 1) + F.shiftright("block", 33)
     dealt = index.withColumn("group", F.pmod(turn, F.lit(groups)).cast("int"))
     sent = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(groups, "group")
-    cells = sent.join(dealt, "group").select("asked", "query_ids", "weights", "ids", "low", "slices")
+    # As files the queries look small enough to broadcast, but by now there is a copy for each group.
+    cells = sent.join(dealt.hint("merge"), "group").select("asked", "query_ids", "weights", "ids", "low", "slices")
 
     # A row's own place in its result is that of a row with its id and score; one such row goes.
     result = Window.partitionBy("query_row")

@@ -308,3 +308,10 @@ def test_empty_tables(spark, vocabulary):
                    fingerprints.with_next(none, "doc_id", ["text"]), language.identify(none, None)):
         assert result.count() == 0
     assert packing.pack(none, vocabulary).count() == 0
+
+
+def test_queries_for_all_blocks_are_not_broadcast(spark):
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = vector_search.search(vectors, F.col("vec_id") % 20 == 0, k=3)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 6
