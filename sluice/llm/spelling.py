@@ -60,7 +60,8 @@ def near_words(counted: DataFrame) -> DataFrame:
         chunk_keys(F.col("word"), length), chunk_keys(F.col("word"), length - 1))).alias("key"))
     # Words of one length meet in both roles; one of the two is enough.
     ordered = (F.char_length("near") > F.col("length")) | (F.col("near") > F.col("word"))
-    pairs = (chunks.join(grams, "key").where(ordered & (F.levenshtein("word", "near", 1) == 1))
+    # The table of words is small as a file, but has several rows of keys a word here: too many to broadcast.
+    pairs = (chunks.join(grams.hint("merge"), "key").where(ordered & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n").distinct())
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"), F.struct(
         F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
@@ -78,7 +79,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     while True:
         path = scratch_path(spark, "roots")
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        reached.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")).write.parquet(path)
+        reached.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")).write.parquet(path)
         reached = spark.read.parquet(path)
         if reached.where("moved").isEmpty():
             return reached.select("word", "root")
@@ -106,4 +107,4 @@ def group_variants(counted: DataFrame, dominance: int = 2) -> DataFrame:
         F.when(common, -F.col("best.less")).alias("form_n")).write.parquet(path))
     found = spark.read.parquet(path)
     roots = follow_forms(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

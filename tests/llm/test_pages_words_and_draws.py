@@ -115,3 +115,10 @@ def test_only_sixteen_bit_buckets():
     assert np.frombuffer(resampling.FeatureBuckets(1 << 16, 1).features("a"), "<u2")[0] == zlib.crc32(b"a") % (1 << 16)
     with pytest.raises(ValueError):
         resampling.FeatureBuckets((1 << 16) + 1, 1)
+
+
+def test_keys_of_words_are_not_broadcast(spark):
+    counted = spark.createDataFrame([("letter", 9), ("better", 8), ("leter", 3), ("other", 5)], "word string, n long")
+    pairs = spelling.near_words(counted)
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.word, r.near) for r in pairs.collect()) == [("better", "letter"), ("leter", "letter"), ("letter", "better"), ("letter", "leter")]
