@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sluice import fs
 from sluice.operators.custom import flat_map_rows
 from sluice.plans import messages, storage, streams, trades
 from sluice.session import load_table, scratch_path
@@ -87,6 +88,24 @@ def test_stream_restart_adds_nothing(spark, small):
     assert first == again == load_table(spark, small, "bus_messages").count()
 
 
+def test_open_hours_take_few_state_partitions(spark):
+    root = scratch_path(spark, "hours")
+    times = ["2025-06-01T10:05:00.000Z", "2025-06-01T10:55:00.000Z", "2025-06-01T11:00:00.000Z"]
+    (spark.createDataFrame([(json.dumps({"event_time": t}),) for t in times], "payload string")
+     .select(F.col("payload").cast("binary")).write.parquet(f"{root}/source"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        stream = spark.readStream.schema("payload binary").parquet(f"{root}/source")
+        counts = streams.event_hour_counts(stream, f"{root}/table", f"{root}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r.hour.minute, r.n_events) for r in counts.collect()) == [(0, 1), (0, 2)]
+    partitions = [name for name, _ in fs.list_children(spark, f"{root}/checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == streams.HOUR_PARTITIONS
+
+
 def test_stream_cube_equals_batch_rollup(spark, small):
     from sluice.operators import cube
 
